@@ -28,3 +28,35 @@ def fill_counts(df: DataFrame, cols=COUNT_COLUMNS) -> DataFrame:
 
 def add_option_type(df: DataFrame) -> DataFrame:
     return df.withColumn("option_type", option_type("option_type_raw", "contract_symbol"))
+
+
+def clean_snapshot(raw: DataFrame, prev_close: DataFrame) -> DataFrame:
+    """Flattened raw snapshot rows → typed, filled rows: numbers read from
+    text, a missing underlying price taken from the previous close, counts
+    filled with 0, and the type read from the symbol when the feed omits it.
+
+    The previous-close side has one row per underlying and is broadcast only
+    below a proven row bound; the join never adds or drops a row because it
+    is unique on ``ticker``.
+    """
+    from .joins import backfill_underlying_price
+    from ..session import broadcast_if_small
+
+    typed = add_option_type(coerce_numeric(raw))
+    filled = fill_counts(backfill_underlying_price(typed, broadcast_if_small(prev_close)))
+    return filled.select(*SNAPSHOT_COLUMNS)
+
+
+SNAPSHOT_COLUMNS = (
+    "ticker",
+    "contract_symbol",
+    "expiration_date",
+    "option_type_raw",
+    "option_type",
+    "strike_price",
+    "underlying_price",
+    "last_quote_bid",
+    "last_quote_ask",
+    "volume",
+    "open_interest",
+)
