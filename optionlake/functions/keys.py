@@ -35,10 +35,11 @@ def file_name(key) -> Column:
     return F.when(d.isNotNull(), F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(".csv.gz")))
 
 
-def month_folder(key) -> Column:
-    """``(year, month)`` of the folder a day file lies in, as a struct of ints."""
+def month_folder(key, pattern: str = DAY_FILE_PATTERN) -> Column:
+    """``(year, month)`` of the folder a file lies in, as a struct of ints;
+    ``pattern`` captures the year and month as its first two groups."""
     k = col(key)
     return F.struct(
-        F.regexp_extract(k, DAY_FILE_PATTERN, 1).cast("int").alias("year"),
-        F.regexp_extract(k, DAY_FILE_PATTERN, 2).cast("int").alias("month"),
+        F.regexp_extract(k, pattern, 1).cast("int").alias("year"),
+        F.regexp_extract(k, pattern, 2).cast("int").alias("month"),
     )

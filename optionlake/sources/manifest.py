@@ -5,21 +5,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keys import DAY_FILE_PATTERN, month_folder
+from ..functions.keys import month_folder
+
+# A gzipped CSV file directly inside a YYYY/MM/ folder, whatever its name.
+MONTH_FILE_PATTERN = r"(?:^|/)([0-9]{4})/([0-9]{2})/[^/]+\.csv\.gz\z"
 
 
 def scan_file_manifest(
     listing: DataFrame, months: Iterable[tuple[int, int]] | None = None
 ) -> DataFrame:
-    """``(key, size_bytes)`` of the non-empty day files directly inside the
-    chosen ``YYYY/MM/`` folders; markers, manifests and partial uploads are
-    left out.  ``months`` of None keeps every month."""
-    files = listing.where(F.col("key").rlike(DAY_FILE_PATTERN) & (F.col("size_bytes") > 0))
+    """``(key, size_bytes)`` of the non-empty ``.csv.gz`` files directly
+    inside the chosen ``YYYY/MM/`` folders; markers, manifests and partial
+    uploads are left out.  ``months`` of None keeps every month."""
+    files = listing.where(F.col("key").rlike(MONTH_FILE_PATTERN) & (F.col("size_bytes") > 0))
     if months is not None:
         wanted = [F.struct(F.lit(int(y)).alias("year"), F.lit(int(m)).alias("month")) for y, m in months]
         if not wanted:
-            return files.select("key", "size_bytes").limit(0)
-        files = files.where(month_folder("key").isin(*wanted))
+            return files.select("key", "size_bytes").where(F.lit(False))
+        files = files.where(month_folder("key", MONTH_FILE_PATTERN).isin(*wanted))
     return files.select("key", "size_bytes")
 
 
