@@ -54,11 +54,21 @@ def epoch_unit(value, unit: str = "auto") -> Column:
 
 
 def _divisor(value, unit: str) -> Column:
-    u = epoch_unit(value, unit)
-    chain = None
-    for name, d in UNIT_DIVISORS.items():
-        chain = (F if chain is None else chain).when(u == name, F.lit(d).cast("long"))
-    return chain
+    """Long divisor turning the epoch into seconds, chosen in one CASE."""
+    c = col(value)
+    if unit in UNIT_DIVISORS:
+        return F.when(c.isNotNull(), F.lit(UNIT_DIVISORS[unit]).cast("long"))
+    if unit == "auto":
+        chain = F.when(_at_least(c, AUTO_MIN_MAGNITUDE["ns"]), F.lit(UNIT_DIVISORS["ns"]))
+        chain = chain.when(_at_least(c, AUTO_MIN_MAGNITUDE["us"]), F.lit(UNIT_DIVISORS["us"]))
+        chain = chain.when(_at_least(c, AUTO_MIN_MAGNITUDE["ms"]), F.lit(UNIT_DIVISORS["ms"]))
+    elif unit == "legacy":
+        chain = F.when(c > F.lit(LEGACY_ABOVE["ns"]), F.lit(UNIT_DIVISORS["ns"]))
+        chain = chain.when(c > F.lit(LEGACY_ABOVE["us"]), F.lit(UNIT_DIVISORS["us"]))
+        chain = chain.when(c > F.lit(LEGACY_ABOVE["ms"]), F.lit(UNIT_DIVISORS["ms"]))
+    else:
+        raise ValueError(f"unknown epoch unit {unit!r}")
+    return chain.when(c.isNotNull(), F.lit(1)).cast("long")
 
 
 def epoch_seconds(value, unit: str = "auto") -> Column:
@@ -72,23 +82,23 @@ def whole_seconds(value, unit: str = "auto") -> Column:
     c = col(value)
     if unit in UNIT_DIVISORS:
         return floor_div(c, UNIT_DIVISORS[unit])
-    u = epoch_unit(c, unit)
-    chain = None
-    for name, d in UNIT_DIVISORS.items():
-        chain = (F if chain is None else chain).when(u == name, floor_div(c, d))
-    return chain
+    return floor_div(c, _divisor(c, unit))
 
 
 def trade_date(value, unit: str = "auto", tz: str = "UTC") -> Column:
     """Calendar date of each epoch in zone ``tz``, independent of the session.
 
-    UTC uses pure integer day arithmetic.  Other zones shift a zone-free
-    timestamp with ``convert_timezone``, so daylight saving applies and the
-    session time zone never enters.
+    UTC uses pure integer day arithmetic: the floor of the value over
+    (unit divisor x seconds per day) equals the floor of the whole seconds
+    over a day, so no rounding can cross midnight.  Other zones shift a
+    zone-free timestamp with ``convert_timezone``, so daylight saving
+    applies and the session time zone never enters.
     """
-    secs = whole_seconds(value, unit)
     if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
-        return F.date_from_unix_date(floor_div(secs, SECONDS_PER_DAY).cast("int"))
+        c = col(value)
+        per_day = _divisor(c, unit) * F.lit(SECONDS_PER_DAY)
+        return F.date_from_unix_date(floor_div(c, per_day).cast("int"))
+    secs = whole_seconds(value, unit)
     epoch0 = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
     utc_wall = F.timestamp_add("SECOND", secs, epoch0)
     local_wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)

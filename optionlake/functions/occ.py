@@ -21,17 +21,40 @@ PARTS = ("root", "yymmdd", "cp", "strike_raw")
 CENTURY_PIVOT = 69
 
 
+def _matches(s: Column) -> Column:
+    return s.rlike(OCC_PATTERN)
+
+
+def _root(s: Column) -> Column:
+    return F.substring(s, F.lit(3), F.length(s) - F.lit(17))
+
+
+def _yymmdd(s: Column) -> Column:
+    return F.substring(s, F.length(s) - F.lit(14), F.lit(6))
+
+
+def _cp(s: Column) -> Column:
+    return F.substring(s, F.length(s) - F.lit(8), F.lit(1))
+
+
+def _strike_raw(s: Column) -> Column:
+    return F.substring(s, F.length(s) - F.lit(7), F.lit(8))
+
+
 def occ_parts(symbol) -> Column:
     """Struct of ``root``, ``yymmdd``, ``cp`` and ``strike_raw``; all NULL on
-    no match.  The greedy root is the longest that leaves the rest matching."""
+    no match.
+
+    After the one whole-text match the tail is fixed: the last eight
+    characters are the strike, the one before the side, the six before that
+    the date code, so the root is everything between ``O:`` and those fifteen
+    characters (the longest root that leaves the rest matching).  Cutting by
+    position costs one regex test per piece instead of a regex extraction.
+    """
     s = col(symbol)
-    ok = s.rlike(OCC_PATTERN)
-    return F.struct(
-        *[
-            F.when(ok, F.regexp_extract(s, OCC_PATTERN, i)).alias(name)
-            for i, name in enumerate(PARTS, start=1)
-        ]
-    )
+    ok = _matches(s)
+    pieces = {"root": _root(s), "yymmdd": _yymmdd(s), "cp": _cp(s), "strike_raw": _strike_raw(s)}
+    return F.struct(*[F.when(ok, pieces[name]).alias(name) for name in PARTS])
 
 
 def strike_from_raw(strike_raw) -> Column:
@@ -40,11 +63,21 @@ def strike_from_raw(strike_raw) -> Column:
 
 
 def expiration_from_yymmdd(yymmdd) -> Column:
-    """``YYMMDD`` as a date; 00-69 are 2000-2069, 70-99 are 1970-1999.
-    Impossible dates give NULL."""
+    """``YYMMDD`` (six digits) as a date; 00-69 are 2000-2069, 70-99 are
+    1970-1999.  Impossible dates give NULL.
+
+    Built from integers rather than parsed with a date format: the month
+    must be 1-12 and the day must lie within that month, whose length comes
+    from ``last_day`` of its first day, so 29 February is kept only in leap
+    years.
+    """
     y = col(yymmdd)
-    century = F.when(F.substring(y, 1, 2).cast("int") <= CENTURY_PIVOT, "20").otherwise("19")
-    return F.try_to_date(F.concat(century, y), "yyyyMMdd")
+    yy = F.substring(y, 1, 2).cast("int")
+    year = F.when(yy <= CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
+    month = F.substring(y, 3, 2).cast("int")
+    day = F.substring(y, 5, 2).cast("int")
+    month_len = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month.between(1, 12), F.when(day.between(F.lit(1), month_len), F.make_date(year, month, day)))
 
 
 def is_call_from_cp(cp) -> Column:
@@ -52,16 +85,29 @@ def is_call_from_cp(cp) -> Column:
     return F.when(col(cp) == "C", F.lit(1)).otherwise(F.lit(0))
 
 
+# Each decoded column reads its piece straight from the symbol behind a single
+# match test, so a filter that the optimizer pushes down to the scan stays a
+# small expression.
+
+
+def occ_root(symbol) -> Column:
+    s = col(symbol)
+    return F.when(_matches(s), _root(s))
+
+
 def occ_strike(symbol) -> Column:
-    return strike_from_raw(occ_parts(symbol)["strike_raw"])
+    s = col(symbol)
+    return F.when(_matches(s), strike_from_raw(_strike_raw(s)))
 
 
 def occ_expiration(symbol) -> Column:
-    return expiration_from_yymmdd(occ_parts(symbol)["yymmdd"])
+    s = col(symbol)
+    return F.when(_matches(s), expiration_from_yymmdd(_yymmdd(s)))
 
 
 def occ_is_call(symbol) -> Column:
-    return is_call_from_cp(occ_parts(symbol)["cp"])
+    s = col(symbol)
+    return F.when(_matches(s) & (_cp(s) == "C"), F.lit(1)).otherwise(F.lit(0))
 
 
 def option_type(raw_type, symbol) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import epoch_seconds, nan_to_null, trade_date
-from ..functions.occ import expiration_from_yymmdd, is_call_from_cp, occ_parts, strike_from_raw
+from ..functions.occ import occ_expiration, occ_is_call, occ_root, occ_strike
 
 # The underlying that holds the largest share of bars in the landed feed.
 HOT_UNDERLYING = "QVX"
@@ -39,14 +39,12 @@ def decode_contracts(bars: DataFrame) -> DataFrame:
     Symbols that do not decode keep their row with NULL pieces and a call
     flag of 0, so data checks can count them.
     """
-    parts = occ_parts("contract_symbol")
-    with_parts = bars.withColumn("_occ", parts)
-    return with_parts.select(
-        *[c for c in bars.columns],
-        F.col("_occ.root").alias("underlying_root"),
-        expiration_from_yymmdd("_occ.yymmdd").alias("expiration_date"),
-        is_call_from_cp("_occ.cp").alias("option_is_call"),
-        strike_from_raw("_occ.strike_raw").alias("strike_price"),
+    return bars.select(
+        *bars.columns,
+        occ_root("contract_symbol").alias("underlying_root"),
+        occ_expiration("contract_symbol").alias("expiration_date"),
+        occ_is_call("contract_symbol").alias("option_is_call"),
+        occ_strike("contract_symbol").alias("strike_price"),
     )
 
 

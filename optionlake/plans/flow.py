@@ -31,6 +31,16 @@ from ..sources.landing import read_landed, table_path
 from ..sources.stages import scan_stage, write_per_underlying, write_stage
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer input splits
+    than the cluster has cores (a few large files).  A landing of many files
+    already gives enough splits and is left as read, with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def require_rows(df: DataFrame, name: str) -> DataFrame:
     """Stop when ``df`` is empty; otherwise return it unchanged."""
     if df.isEmpty():
@@ -63,7 +73,7 @@ class Landing:
         return read_landed(self.spark, self.folder, name)
 
     def raw_bars(self) -> DataFrame:
-        return scan_day_bars_table(self.spark, table_path(self.folder, "day_bars"))
+        return spread(scan_day_bars_table(self.spark, table_path(self.folder, "day_bars")))
 
     def decoded(self) -> DataFrame:
         return decode_bars(self.raw_bars())
