@@ -414,3 +414,115 @@ WHERE file_date IS NOT NULL AND size_bytes > 0
   AND file_date NOT IN (SELECT file_date FROM loaded_days WHERE file_date IS NOT NULL)
 GROUP BY file_date
 """
+
+
+# --- Model preparation and the signed-moneyness baseline -------------------------
+
+# Labelled rows with every model feature, the label and the trade date present.
+MODEL_ROWS_SQL = f"""
+SELECT trade_date, expiration_date, option_is_call, strike_price, underlying_close, T_years, moneyness,
+       volume, option_close, CAST(label_expire_itm AS INTEGER) AS label
+FROM ({LABELLED_SQL})
+WHERE trade_date IS NOT NULL AND label_expire_itm IS NOT NULL AND option_is_call IS NOT NULL AND volume IS NOT NULL
+  AND strike_price IS NOT NULL AND NOT isnan(strike_price)
+  AND underlying_close IS NOT NULL AND NOT isnan(underlying_close)
+  AND T_years IS NOT NULL AND NOT isnan(T_years)
+  AND moneyness IS NOT NULL AND NOT isnan(moneyness)
+  AND option_close IS NOT NULL AND NOT isnan(option_close)
+"""
+
+# Model rows as the seven-double feature vector.
+MODEL_FEATURES_SQL = f"""
+SELECT trade_date,
+       [CAST(option_is_call AS DOUBLE), strike_price, underlying_close, T_years, moneyness,
+        CAST(volume AS DOUBLE), option_close] AS features,
+       label
+FROM ({MODEL_ROWS_SQL})
+"""
+
+# Model rows tagged train (on or before the cutoff date) or test.
+SPLIT_ROWS_SQL = f"""
+WITH m AS ({MODEL_ROWS_SQL}),
+d AS (SELECT DISTINCT trade_date FROM m),
+r AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) - 1 AS idx, count(*) OVER () AS n FROM d),
+c AS (SELECT trade_date AS cutoff_date FROM r WHERE idx = floor(0.8 * n))
+SELECT m.*, CASE WHEN m.trade_date <= c.cutoff_date THEN 'train' ELSE 'test' END AS split, c.cutoff_date
+FROM m, c
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+SELECT split, count(*) AS n_rows, count_if(label = 1) AS n_pos, min(trade_date) AS first_date,
+       max(trade_date) AS last_date, any_value(cutoff_date) AS cutoff_date
+FROM ({SPLIT_ROWS_SQL}) GROUP BY split
+"""
+
+PURGED_SPLIT_SQL = f"""
+SELECT split, count_if(NOT leak) AS n_rows, count_if(NOT leak AND label = 1) AS n_pos,
+       count_if(leak) AS n_dropped, any_value(cutoff_date) AS cutoff_date
+FROM (SELECT *, coalesce(split = 'train' AND expiration_date > cutoff_date, false) AS leak
+      FROM ({SPLIT_ROWS_SQL}))
+GROUP BY split
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT count_if(label = 1) AS pos, count_if(label = 0) AS neg
+           FROM ({SPLIT_ROWS_SQL}) WHERE split = 'train')
+SELECT 0 AS label, neg AS n_rows, 1.0::DOUBLE AS weight FROM c WHERE neg > 0
+UNION ALL
+SELECT 1, pos, neg / greatest(pos, 1)::DOUBLE FROM c WHERE pos > 0
+"""
+
+# Every row z-scored with the training rows' mean and population deviation.
+STANDARDIZE_SQL = f"""
+WITH f AS (SELECT split, label,
+                  [CAST(option_is_call AS DOUBLE), strike_price, underlying_close, T_years, moneyness,
+                   CAST(volume AS DOUBLE), option_close] AS x
+           FROM ({SPLIT_ROWS_SQL})),
+s AS (SELECT {", ".join(f"avg(x[{i}]) AS m{i}, CASE WHEN stddev_pop(x[{i}]) = 0 THEN 1 ELSE stddev_pop(x[{i}]) END AS s{i}" for i in range(1, 8))}
+      FROM f WHERE split = 'train')
+SELECT split, [{", ".join(f"(x[{i}] - m{i}) / s{i}" for i in range(1, 8))}] AS scaled, label
+FROM f, s
+"""
+
+# Test rows scored by moneyness for calls and its negative for puts.
+BASELINE_SCORED_SQL = f"""
+SELECT label, CASE WHEN option_is_call = 1 THEN moneyness ELSE -moneyness END AS score
+FROM ({SPLIT_ROWS_SQL}) WHERE split = 'test'
+"""
+
+ROC_AUC_SQL = f"""
+WITH per AS (SELECT score, count_if(label = 1) AS pos, count_if(label = 0) AS neg
+             FROM ({BASELINE_SCORED_SQL}) GROUP BY score),
+cum AS (SELECT pos, neg,
+               coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+        FROM per)
+SELECT CAST(coalesce(sum(pos), 0) AS BIGINT) AS n_pos, CAST(coalesce(sum(neg), 0) AS BIGINT) AS n_neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + 0.5 * neg)) / (sum(pos)::DOUBLE * sum(neg)::DOUBLE)
+            ELSE 'NaN'::DOUBLE END AS auc
+FROM cum
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS (SELECT count_if(label = 1 AND pred = 1)::DOUBLE AS tp, count_if(label = 0 AND pred = 1)::DOUBLE AS fp,
+                  count_if(label = 1 AND pred = 0)::DOUBLE AS fn, count_if(label = 0 AND pred = 0)::DOUBLE AS tn
+           FROM (SELECT label, CASE WHEN score >= 0 THEN 1 ELSE 0 END AS pred FROM ({BASELINE_SCORED_SQL}))),
+k AS (SELECT *, tp + fp + fn + tn AS n, tp + fn AS s1, tn + fp AS s0,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+             CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0,
+             CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0
+      FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1,
+                CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0
+      FROM k)
+SELECT '0' AS row_name, round(p0, 3) AS precision, round(r0, 3) AS recall, round(f0, 3) AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', round(p1, 3), round(r1, 3), round(f1, 3), CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, round(CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0 END, 3), CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', round((p0 + p1) / 2, 3), round((r0 + r1) / 2, 3), round((f0 + f1) / 2, 3), CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg',
+       round(CASE WHEN n > 0 THEN (p0 * s0 + p1 * s1) / n ELSE 0 END, 3),
+       round(CASE WHEN n > 0 THEN (r0 * s0 + r1 * s1) / n ELSE 0 END, 3),
+       round(CASE WHEN n > 0 THEN (f0 * s0 + f1 * s1) / n ELSE 0 END, 3),
+       CAST(n AS BIGINT) FROM f
+"""

@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (2, round(v, 4))
+        return (2, round(v, 8))
     if isinstance(v, (dt.datetime, dt.date)):
         return (3, v.isoformat())
     if isinstance(v, (list, tuple)):

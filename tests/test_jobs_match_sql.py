@@ -3,7 +3,7 @@
 import pytest
 
 from optionlake.plans import duckdb_sql as sql
-from optionlake.plans import jobs
+from optionlake.plans import jobs, model_jobs
 
 from .oracle import assert_same_bag, duck
 
@@ -67,9 +67,21 @@ CASES = [
     (jobs.pending_files, sql.PENDING_FILES_SQL),
     (jobs.export_training_set, sql.LABELLED_SQL),
     (jobs.union_parts, sql.LABELLED_SQL),
+    (model_jobs.assemble_features, sql.MODEL_FEATURES_SQL),
+    (model_jobs.chronological_split, sql.CHRONOLOGICAL_SPLIT_SQL),
+    (model_jobs.purged_split, sql.PURGED_SPLIT_SQL),
+    (model_jobs.standardize, sql.STANDARDIZE_SQL),
+    (model_jobs.class_weights, sql.CLASS_WEIGHTS_SQL),
+    (model_jobs.roc_auc, sql.ROC_AUC_SQL),
+    (model_jobs.classification_report, sql.CLASSIFICATION_REPORT_SQL),
 ]
 
 
+# Moneyness is rounded to 6 places, and the two engines may round a tie one
+# unit apart; z-scoring divides that unit by moneyness's small deviation.
+TOLERANCE = {model_jobs.standardize: 1e-4}
+
+
 @pytest.fixture(scope="module")
 def mid_duck(mid_dir):
     return duck(mid_dir)
@@ -82,9 +94,9 @@ def odd_duck(odd_dir):
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_matches_sql(spark, mid_dir, mid_duck, job, statement):
-    assert_same_bag(job(spark, mid_dir), mid_duck, statement)
+    assert_same_bag(job(spark, mid_dir), mid_duck, statement, TOLERANCE.get(job, 2e-6))
 
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, job, statement):
-    assert_same_bag(job(spark, odd_dir), odd_duck, statement)
+    assert_same_bag(job(spark, odd_dir), odd_duck, statement, TOLERANCE.get(job, 2e-6))
