@@ -37,7 +37,10 @@ from .flow import Landing, require_rows, run_flow
 
 
 def _split_rows(spark: SparkSession, folder: str, fraction: float = 0.8):
-    rows = model_rows(Landing(spark, folder).labelled())
+    """Complete labelled rows tagged by split, and the cutoff.  The rows are
+    checkpointed once, so finding the cutoff and the report that follows
+    read them instead of running the flow twice."""
+    rows = model_rows(Landing(spark, folder).labelled()).checkpoint()
     cutoff = cutoff_date(rows, fraction)
     return with_split(rows, cutoff), cutoff
 
