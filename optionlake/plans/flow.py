@@ -31,14 +31,18 @@ from ..sources.landing import read_landed, table_path
 from ..sources.stages import scan_stage, write_per_underlying, write_stage
 
 
+def few_splits(df: DataFrame) -> bool:
+    """Whether a scan's files give fewer input splits than the cluster has
+    cores (a few large files).  A landing of many files gives enough."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when its files give fewer input splits
-    than the cluster has cores (a few large files).  A landing of many files
-    already gives enough splits and is left as read, with no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    """Spread a scan over every core when it has few input splits; a landing
+    of many files is left as read, with no shuffle."""
+    if not few_splits(df):
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def require_rows(df: DataFrame, name: str) -> DataFrame:
@@ -72,8 +76,11 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.folder, name)
 
+    def raw_scan(self) -> DataFrame:
+        return scan_day_bars_table(self.spark, table_path(self.folder, "day_bars"))
+
     def raw_bars(self) -> DataFrame:
-        return spread(scan_day_bars_table(self.spark, table_path(self.folder, "day_bars")))
+        return spread(self.raw_scan())
 
     def decoded(self) -> DataFrame:
         return decode_bars(self.raw_bars())
@@ -118,9 +125,17 @@ def run_decode(spark: SparkSession, raw_bars: DataFrame, run: FlowRun) -> FlowRu
 
     The landed files are scanned once; the decode reads the columnar bars
     stage.  Both stages are partitioned by trade date, which needs no shuffle
-    because each landed file holds (nearly) one day.
+    when the landing has many files, because each landed file holds (nearly)
+    one day.  A landing of a few large files is range-partitioned on (trade
+    date, contract) instead, so each task writes a few days rather than a
+    file for every day, and a day holding a third of all rows is still split
+    over many tasks.
     """
-    run.bars = write_stage(date_bars(project_bars(raw_bars)), f"{run.root}/bars", ("trade_date",))
+    dated = date_bars(project_bars(raw_bars))
+    if few_splits(raw_bars):
+        cores = spark.sparkContext.defaultParallelism
+        dated = dated.repartitionByRange(cores, "trade_date", "contract_symbol")
+    run.bars = write_stage(dated, f"{run.root}/bars", ("trade_date",))
     bars = scan_stage(spark, run.bars, schemas.BARS)
     run.contracts = write_stage(decode_contracts(bars), f"{run.root}/contracts", ("trade_date",))
     return run
@@ -167,7 +182,7 @@ def run_labelled(spark: SparkSession, run: FlowRun) -> FlowRun:
 def run_flow(spark: SparkSession, folder: str, until: str = "labelled") -> FlowRun:
     """Run the stage jobs over a landing folder into a fresh run folder."""
     land = Landing(spark, folder)
-    run = run_decode(spark, land.raw_bars(), FlowRun(new_run_dir(spark, "flow")))
+    run = run_decode(spark, land.raw_scan(), FlowRun(new_run_dir(spark, "flow")))
     if until == "contracts":
         return run
     run = run_features(spark, land.all_closes(), run)

@@ -216,7 +216,7 @@ def refresh_labelled(spark: SparkSession, folder: str, cutoff=None) -> DataFrame
     aggs = land.table("underlying_aggs")
     cutoff = cutoff if cutoff is not None else first_refetch(aggs)
     before = aggs if cutoff is None else aggs.where(F.col("fetched_at") < F.lit(cutoff))
-    run = run_decode(spark, land.raw_bars(), FlowRun(new_run_dir(spark, "flow")))
+    run = run_decode(spark, land.raw_scan(), FlowRun(new_run_dir(spark, "flow")))
     run = run_labelled(spark, run_features(spark, _closes_of(before), run))
     return refresh_labelled_stage(spark, run, land.all_closes())
 

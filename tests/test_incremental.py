@@ -86,7 +86,7 @@ def test_refresh_equals_full_rebuild(spark, mid_dir):
     assert cutoff is not None
     from optionlake.session import new_run_dir
 
-    run = run_decode(spark, land.raw_bars(), FlowRun(new_run_dir(spark, "flow")))
+    run = run_decode(spark, land.raw_scan(), FlowRun(new_run_dir(spark, "flow")))
     run = run_labelled(spark, run_features(spark, _closes_of(aggs.where(F.col("fetched_at") < F.lit(cutoff))), run))
     report = refresh_labelled_stage(spark, run, land.all_closes())
     stage = scan_stage(spark, run.labelled, schemas.LABELLED)
