@@ -92,20 +92,20 @@ class Landing:
         return bound_closes(self.all_closes(), trade_date_spans(self.decoded()))
 
     @cached_property
-    def _closes_pair(self):
-        return self.bounded_closes(), self.all_closes()
+    def _lookup(self) -> DataFrame:
+        """The bounded closes, hinted for broadcast once their size is
+        proven; the count runs once per landing view, not once per join."""
+        return broadcast_if_small(self.bounded_closes(), bound=self.all_closes())
 
     def features(self) -> DataFrame:
-        closes, bound = self._closes_pair
-        return features_from(self.decoded(), closes, bound)
+        lookup = self._lookup
+        return add_moneyness(add_time_to_expiry(join_trade_close(self.decoded(), lookup)))
 
     def with_expiry_close(self) -> DataFrame:
-        closes, bound = self._closes_pair
-        return join_expiry_close(self.features(), broadcast_if_small(closes, bound=bound))
+        return join_expiry_close(self.features(), self._lookup)
 
     def labelled(self) -> DataFrame:
-        closes, bound = self._closes_pair
-        return labelled_from(self.features(), closes, bound)
+        return filter_positive_prices(add_label(filter_labelable(self.with_expiry_close())))
 
 
 @dataclass
