@@ -1,6 +1,5 @@
 """Where jobs write, and when a lookup side may be broadcast."""
 
-import os
 import tempfile
 import uuid
 
@@ -32,11 +31,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; never an existing path."""
-    path = f"{work_root(spark)}/optionlake/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    """A new name under the shared folder for one run of ``job``; its first writer creates it."""
+    return f"{work_root(spark)}/optionlake/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def broadcast_if_small(lookup: DataFrame, bound: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
