@@ -4,7 +4,8 @@ A record file is a sequence of frames::
 
     length      uint64   bytes of the payload
     check       uint32   masked CRC-32 of the eight length bytes
-    payload     length   int64 document id, uint8 1 if that id is set, then uint32 token ids
+    payload     length   int64 document id, uint8 1 if that id is set, uint8 bytes of a
+                         token id (2 or 4), then the token ids
     check       uint32   masked CRC-32 of the payload
 
 All numbers are little-endian.  A checksum is masked by rotating it right by 15
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from optionlake.llm.shared import range_of, tasks
 from optionlake.llm.tokens import encoder, tokenizer_path
 from optionlake.session import new_run_dir
 
@@ -76,8 +78,8 @@ def read_record(file: str, number: int) -> tuple[int | None, np.ndarray]:
 
 
 def _parsed(payload: bytes) -> tuple[int | None, np.ndarray]:
-    doc_id, known = struct.unpack_from("<qB", payload)
-    return doc_id if known else None, np.frombuffer(payload, "<u4", offset=9)
+    doc_id, known, width = struct.unpack_from("<qBB", payload)
+    return doc_id if known else None, np.frombuffer(payload, f"<u{width}", offset=10).astype("<u4")
 
 
 def write_records(docs: DataFrame, folder: str | None = None, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
@@ -97,11 +99,12 @@ def write_records(docs: DataFrame, folder: str | None = None, tokenizer: str | N
         where, base = _opened(folder)
         where.create_dir(base, recursive=True)
         name = f"{shard:06d}-{uuid.uuid4().hex[:12]}"
-        end, at, offsets, n_tokens, out = np.array([end_id], "<u4").tobytes(), 0, [], 0, None
+        width = 2 if max(end_id, encoder(path).tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
+        end, at, offsets, n_tokens, out = np.array([end_id], f"<u{width}").tobytes(), 0, [], 0, None
         for batch in batches:
             out = out or where.open_output_stream(f"{base}/{name}.records")
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(path).encode(batch.column("text"))):
-                record = frame(struct.pack("<qB", doc_id or 0, doc_id is not None) + ids.astype("<u4").tobytes() + end)
+                record = frame(struct.pack("<qBB", doc_id or 0, doc_id is not None, width) + ids.astype(f"<u{width}").tobytes() + end)
                 out.write(record)
                 offsets.append(at)
                 at += len(record)
@@ -113,7 +116,8 @@ def write_records(docs: DataFrame, folder: str | None = None, tokenizer: str | N
             yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}.records"], "shard": [shard], "n_records": [len(offsets)], "n_tokens": [n_tokens]})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    files = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, FILES)
+    parts = tasks(spark)
+    files = rows.repartitionById(parts, range_of(docs, "doc_id", parts)).sortWithinPartitions("doc_id").mapInArrow(write, FILES)
     listed = f"{new_run_dir(spark, 'record-files')}/rows"
     files.write.parquet(listed)
     return spark.read.schema(FILES).parquet(listed)

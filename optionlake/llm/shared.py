@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from optionlake.session import new_run_dir
 
@@ -17,3 +18,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def tasks(spark: SparkSession) -> int:
     """Partitions for a shuffle whose count an operator must name itself."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def range_of(df: DataFrame, key: str, parts: int) -> Column:
+    """The number, from 0, of the range of ``key`` that a row lies in; ``parts`` ranges of about equal rows.
+
+    Only the key column is read to find the ranges, unlike
+    ``repartitionByRange``, which computes whole rows to sample them.  A null
+    key lies in range 0.
+    """
+    cuts = df.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0] or []
+    above = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut < F.col(key))) if parts > 1 and cuts else F.lit(0)
+    return F.coalesce(F.when(F.col(key).isNotNull(), above), F.lit(0)).cast("int")

@@ -1,7 +1,7 @@
 """Token ids of whole texts by a public tokenizer file, fast enough for a corpus.
 
 A text is cut where the tokenizer surely cuts it too: at white space, and
-between ASCII letters, digits and punctuation.  Each distinct piece is encoded
+between letters, ASCII digits and ASCII punctuation.  Each distinct piece is encoded
 once per worker; texts are then put together from those ids.
 """
 
@@ -16,12 +16,21 @@ import pyarrow as pa
 from optionlake.llm import words
 
 # Classes of bytes between which word_bpe_49k.json always cuts.  Apostrophes,
-# controls and all of non-ASCII stay joined to what is beside them (class 0).
+# controls and other non-ASCII stay joined to what is beside them (class 0).
 _KINDS = np.zeros(256, np.uint8)
 for _b in range(0x21, 0x7F):
     _KINDS[_b] = 1 if chr(_b).isalpha() else 2 if chr(_b).isdigit() else 3
 _KINDS[ord("'")] = 0
 
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The class of each byte; the two-byte letters from À to ɿ are letters as well."""
+    kinds = _KINDS[data]
+    lead = np.flatnonzero((data >= 0xC3) & (data <= 0xC9))
+    lead = lead[(data[lead] > 0xC3) | ((data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7))]  # not the signs × and ÷
+    kinds[lead] = kinds[lead + 1] = 1
+    return kinds
+
 _JOINED = 1000  # new pieces given to the tokenizer as one string
 
 
@@ -71,7 +80,8 @@ class Encoder:
                 for lo, hi in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                     yield np.asarray(self.tokenizer.encode(raw[lo:hi].decode(), add_special_tokens=False).ids, np.uint32)
                 continue
-            starts, ends, before = words.spans(data, offsets, _KINDS)
+            data = words.LOWER[data]
+            starts, ends, before = words.spans(data, offsets, _kinds(data))
             number = self.memo.numbers(data, starts, ends)
             count = self.count[number]
             ids = self.ids[words.ranges(self.first[number], count)]

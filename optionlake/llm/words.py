@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once; bounds the working arrays (a longer single text is one slice).
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -22,7 +22,9 @@ _powers = {_MULTIPLIER: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 # Bytes that separate words: space and the controls \t to \r.
 SPACE = np.zeros(256, np.uint8)
 SPACE[[0x20, *range(0x09, 0x0E)]] = 1
-BLANKS = " \t\n\x0b\x0c\r"
+# A-Z to a-z, every other byte to itself.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -53,9 +55,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
 def spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the number of words before each row.
 
-    Words are runs of non-space bytes inside one row.  ``kinds`` maps each byte
-    to a class; a word then also ends where two classes from 1 up meet (class 0
-    joins anything).
+    Words are runs of non-space bytes inside one row.  ``kinds`` gives the class
+    of each byte of ``data``; a word then also ends where two classes from 1 up
+    meet (class 0 joins anything).
     """
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -64,8 +66,7 @@ def spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None
     fresh = np.ones(len(data), bool)
     fresh[1:] = ~inside[:-1]
     if kinds is not None:
-        k = kinds[data]
-        fresh[1:] |= (k[1:] != k[:-1]) & (k[1:] > 0) & (k[:-1] > 0)
+        fresh[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
     fresh[offsets[:-1][offsets[:-1] < len(data)]] = True
     begin = fresh & inside
     end = inside.copy()
@@ -105,14 +106,14 @@ class WordMemo:
         if len(self.known) + len(keys) > self.most:
             self.known = {}
         known, keys = self.known, keys.tolist()
-        new = [i for i, k in enumerate(keys) if k not in known]
+        found = list(map(known.get, keys))
+        new = [i for i, n in enumerate(found) if n is None]
         if new:
-            raw, at = data.tobytes(), first[new]
-            words = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at].tolist(), ends[at].tolist())]
-            n = len(known)
-            self.learn(words, n)
-            known.update(zip((keys[i] for i in new), range(n, n + len(new))))
-        return np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[back]
+            raw, at, n = data.tobytes(), first[new], len(known)
+            self.learn([raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at].tolist(), ends[at].tolist())], n)
+            for n, i in enumerate(new, n):
+                known[keys[i]] = found[i] = n
+        return np.array(found, np.int64)[back]
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
