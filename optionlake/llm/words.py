@@ -121,3 +121,21 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.arange(total) + np.repeat(starts - before, lengths)
+
+
+def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The words with one space after each, and where each begins (with one place past the last)."""
+    lengths = ends - starts
+    at = np.concatenate([[0], np.cumsum(lengths + 1)])
+    out = np.full(int(at[-1]), 0x20, np.uint8)
+    out[ranges(at[:-1], lengths)] = data[ranges(starts, lengths)]
+    return out.tobytes(), at
+
+
+def rolling(hashed: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each n consecutive values; one for each start."""
+    if len(hashed) < n:
+        return np.zeros(0, np.uint64)
+    total = np.zeros(len(hashed) + 1, np.uint64)
+    np.cumsum(hashed * powers(_MULTIPLIER, len(hashed)), out=total[1:])
+    return mix((total[n:] - total[:-n]) * powers(_INVERSE, len(hashed))[: len(hashed) - n + 1])
