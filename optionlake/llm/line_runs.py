@@ -6,7 +6,8 @@ lines apart, give the ranks by the first 2n.  Suffixes of equal rank are an
 interval of the suffix array whose longest common prefix is at least that long;
 the interval's first suffix in document order is the original, the others are
 later copies.  Suffixes whose rank occurs once drop out, so later rounds handle
-only what still repeats.  Overlapping copies add up to maximal repeated runs.
+only what still repeats.  Overlapping copies add up to maximal repeated runs,
+and those of some length are deleted.
 """
 
 from __future__ import annotations
@@ -19,28 +20,27 @@ from pyspark.sql import functions as F
 
 from optionlake.llm.shared import stored
 
-# A repeated stretch counts from this many characters on.
+# A repeated run is deleted from this many characters on.
 MIN_CHARS = 20
 
 
-def repeated_runs(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Stretches of ``lines(doc_id, line, hash, chars)`` that also stand earlier: doc_id, line, n.
+def repeated_stretches(lines: DataFrame) -> DataFrame:
+    """Stretches of 1, 2, 4, ... lines of ``lines(doc_id, line, hash)`` that also stand earlier: doc_id, line, n.
 
-    They are 1, 2, 4, ... lines long and hold at least ``min_chars`` characters.
-    Earlier means in a document with a smaller doc_id, or higher up in the same.
+    Of those that begin at a line, the longest is given.  Earlier means in a document with a smaller doc_id, or higher up in the same.
     """
-    rows = lines.select("doc_id", "line", "chars", F.col("hash").alias("head"), F.lit(0).cast("long").alias("tail"))
+    rows = lines.select("doc_id", "line", F.col("hash").alias("head"), F.lit(0).cast("long").alias("tail"))
     found, n = [], 1
     while True:
         pairs = rows.groupBy("head", "tail").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first")).where("copies > 1")
         ordered = pairs.repartitionByRange("head", "tail").sortWithinPartitions("head", "tail")
         intervals = stored(ordered.select("head", "tail", "first", F.monotonically_increasing_id().alias("rank")), "line-intervals")
-        ranked = stored(rows.join(intervals, ["head", "tail"]).select("doc_id", "line", "chars", "rank", "first"), "line-ranks")
+        ranked = stored(rows.join(intervals, ["head", "tail"]).select("doc_id", "line", "rank", "first"), "line-ranks")
         if ranked.isEmpty():
             break
-        found.append(ranked.where((F.col("first") < F.struct("doc_id", "line")) & (F.col("chars") >= min_chars)).select("doc_id", "line", F.lit(n).alias("n")))
-        ahead = ranked.select("doc_id", (F.col("line") - n).alias("line"), F.col("chars").alias("more"), F.col("rank").alias("tail"))
-        rows = ranked.join(ahead, ["doc_id", "line"]).select("doc_id", "line", (F.col("chars") + F.col("more")).alias("chars"), F.col("rank").alias("head"), "tail")
+        found.append(ranked.where(F.col("first") < F.struct("doc_id", "line")).select("doc_id", "line", F.lit(n).alias("n")))
+        ahead = ranked.select("doc_id", (F.col("line") - n).alias("line"), F.col("rank").alias("tail"))
+        rows = ranked.join(ahead, ["doc_id", "line"]).select("doc_id", "line", F.col("rank").alias("head"), "tail")
         n *= 2
     if not found:
         return lines.select("doc_id", "line", F.lit(1).alias("n")).limit(0)
@@ -50,6 +50,18 @@ def repeated_runs(lines: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return runs.groupBy("doc_id", "line").agg(F.max("n").alias("n"))
 
 
+def _kept(lines: list[str], copies: dict[int, int], min_chars: int) -> list[str]:
+    """The lines outside repeated runs of ``min_chars`` or more; ``copies`` gives the length of each stretch by its first line."""
+    kept, run, reach = [], [], 0
+    for i, line in enumerate(lines):
+        if i >= reach:  # stretches that overlap are one run
+            kept += run if sum(map(len, run)) < min_chars else []
+            run = []
+        reach = max(reach, i + copies.get(i, 0))
+        (run if i < reach else kept).append(line)
+    return kept + (run if sum(map(len, run)) < min_chars else [])
+
+
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with later copies of line runs deleted from text, and n_lines and n_removed added.
 
@@ -60,8 +72,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """
     text = F.col("text").cast("string")
     split = docs.where("doc_id is not null and text is not null").dropDuplicates(["doc_id", "text"]).select("doc_id", F.posexplode(F.split(text, "\n", -1)).alias("line", "words"))
-    lines = stored(split.select("doc_id", "line", F.xxhash64("words").alias("hash"), F.length("words").alias("chars")), "lines")
-    runs = repeated_runs(lines, min_chars).groupBy("doc_id").agg(F.collect_list(F.struct("line", "n")).alias("_runs"))
+    lines = stored(split.select("doc_id", "line", F.xxhash64("words").alias("hash")), "lines")
+    runs = repeated_stretches(lines).groupBy("doc_id").agg(F.collect_list(F.struct("line", "n")).alias("_runs"))
     names = [c for c in docs.columns if c != "text"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,14 +82,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
             for text, runs in zip(batch.column("text"), batch.column("_runs").to_pylist()):
                 text = text.as_py()
                 own = text.split("\n") if text is not None else []
-                reach, kept = 0, own
-                if runs:
-                    longest = {r["line"]: r["n"] for r in runs}
-                    kept = []
-                    for i, line in enumerate(own):
-                        reach = max(reach, i + longest.get(i, 0))
-                        if i >= reach:
-                            kept.append(line)
+                kept = _kept(own, {r["line"]: r["n"] for r in runs}, min_chars) if runs else own
                 texts.append(text if len(kept) == len(own) else "\n".join(kept))
                 n_lines.append(len(own))
                 n_removed.append(len(own) - len(kept))
