@@ -10,7 +10,6 @@ goes under one fresh folder.
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,33 +114,7 @@ class TrainRun:
     metrics: dict
 
 
-# Training runs of this application, by landing folder, its files and the
-# settings, so the jobs that report on one fit (history, parameters, scores)
-# reuse it instead of fitting again.
-_RUNS: dict = {}
-
-
 def train_model(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig(), fraction: float = 0.8) -> TrainRun:
-    """The training run of ``folder`` in this application, fitting it first
-    if there is none yet (see :func:`fit_model`)."""
-    land = Landing(spark, folder)
-    files = tuple(sorted(land.table("day_bars").inputFiles() + land.table("underlying_aggs").inputFiles()))
-    key = (spark.sparkContext.applicationId, folder, files, repr(cfg), fraction)
-    run = _RUNS.get(key)
-    if run is None or not _exists(spark, run.model_path):
-        run = _RUNS[key] = fit_model(spark, folder, cfg, fraction)
-    return run
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def fit_model(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig(), fraction: float = 0.8) -> TrainRun:
     """Labelled stage → split → scaler → class weight → network with early
     stopping; saves the model, the per-epoch history and the test report.
 

@@ -90,12 +90,17 @@ def export_training_set(df: DataFrame, path: str, max_files: int = 10) -> str:
     return path
 
 
+# How both the writer and the reader of snapshot files treat texts.
+SNAPSHOT_TEXTS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_snapshot_csv(df: DataFrame, path: str) -> str:
     """Write a snapshot as CSV files with a header line and no index column,
-    replacing earlier output.  NULL is written as an empty field."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    replacing earlier output.  NULL is written as an empty field; blanks, line
+    breaks, quotes and backslashes inside texts are kept."""
+    df.write.mode("overwrite").options(header=True, **SNAPSHOT_TEXTS).csv(path)
     return path
 
 
 def read_snapshot_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, **SNAPSHOT_TEXTS).csv(path)

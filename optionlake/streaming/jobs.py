@@ -21,12 +21,12 @@ from ..sources.stages import scan_stage
 
 def landed_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table of ``folder`` read as a file stream with its declared
-    schema.  The source watches ``<folder>/<table>*.parquet``: the table's
-    file, or its folder of files, and files landing beside it."""
+    schema.  The source watches ``<folder>/<table>.parquet``, a file or a
+    folder that files land in, and no table of a similar name."""
     reader = spark.readStream.schema(schemas.LANDED[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")  # a stream takes a single file only by a pattern
 
 
 def drain(df: DataFrame, sink: str, checkpoint: str, partition_by=(), name: str | None = None) -> None:
@@ -45,7 +45,7 @@ def drain(df: DataFrame, sink: str, checkpoint: str, partition_by=(), name: str
 
 
 def run_decode_stream(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Decode the bar files of ``folder`` that the checkpoint has not seen
     into the contracts ``sink`` (kept per trade date); returns the sink."""
@@ -55,7 +55,7 @@ def run_decode_stream(
 
 
 def run_snapshot_stream(
-    spark: SparkSession, folder: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Clean the snapshot page files of ``folder`` that the checkpoint has
     not seen into ``sink``; the previous closes are read whole and joined to

@@ -86,3 +86,12 @@ def test_snapshot_stream_equals_batch_clean(spark, scratch, mid_dir):
         scan_prev_close(read_landed(spark, mid_dir, "prev_closes")),
     )
     same_bag(after, want)
+
+
+def test_stream_ignores_tables_of_similar_names(spark, scratch, small_dir):
+    from optionlake.streaming.jobs import stream_decode_bars
+
+    bars = spark.read.parquet(f"{small_dir}/day_bars.parquet")
+    bars.write.parquet(f"{scratch}/day_bars.parquet")
+    bars.write.parquet(f"{scratch}/day_bars_old.parquet")
+    assert stream_decode_bars(spark, scratch).count() == bars.count()
