@@ -1,73 +1,57 @@
-"""Exact ROC AUC and the classification report, as aggregations."""
+"""Exact ROC AUC, calibration and the classification report, as aggregations."""
+
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of distinct scores whose running sums are taken in one
-# ordered task; above it the scores are split into equal-depth buckets.
-ONE_TASK_MAX_SCORES = 1_000_000
+# Ranges of scores, about equally full, inside which running sums are taken.
+BUCKETS = 64
+
+
+def _with_below(per_score: DataFrame, count: str, by: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
+    """Add ``below``: the sum of ``count`` over the lower scores ``s`` of the same ``by`` group.
+
+    Running sums are taken inside ranges of scores, and each range adds the
+    total of those under it, so no task orders all scores.  ``per_score`` holds
+    each score once and is read several times.
+    """
+    cuts = sorted(set(per_score.approxQuantile("s", [i / buckets for i in range(1, buckets)] or [0.5], 1 / (4 * buckets))))
+    bucket = F.size(F.filter(F.lit(cuts), lambda c: c < F.col("s"))) if cuts else F.lit(0)
+    placed = per_score.withColumn("bucket", F.coalesce(F.when(F.col("s").isNotNull(), bucket), F.lit(0)))
+    earlier = (Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*by, "bucket").agg(F.sum(count).alias("_total"))
+    under = totals.select(*by, "bucket", F.sum("_total").over(Window.partitionBy(*by).orderBy("bucket").rowsBetween(*earlier)).alias("_under"))
+    inside = F.sum(count).over(Window.partitionBy(*by, "bucket").orderBy("s").rowsBetween(*earlier))
+    below = F.coalesce(inside, F.lit(0)) + F.coalesce("_under", F.lit(0))
+    return placed.join(under, [*by, "bucket"]).withColumn("below", below).drop("bucket", "_under")
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", buckets: int | None = None) -> DataFrame:
-    """Exact area under the ROC curve, ties counted half; NaN when a class
-    is absent.  One row: ``n_pos``, ``n_neg``, ``auc``.
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (), buckets: int = BUCKETS) -> DataFrame:
+    """Exact area under the ROC curve, ties counted half; NaN when a class is
+    absent.  ``n_pos``, ``n_neg`` and ``auc``, in one row or one for each ``by`` group.
 
     auc = Σ over distinct scores of pos × (negatives below + ½ negatives
     tied), divided by n_pos × n_neg.  Rows are first counted per distinct
-    score (map-side partial aggregation, so a score shared by a third of
-    the rows is one row).  The running count of negatives below each score is
-    then taken inside equal-depth score buckets, each bucket adding the
-    negatives of all buckets below it, so no step orders all scores in one
-    task.  When the distinct scores are few (a checked bound) one ordered
-    pass takes the running sums instead.
+    score, so a score shared by a third of the rows is one row.  Groups are
+    matched exactly and must not be NULL.
     """
-    spark = scored.sparkSession
     per = (
-        scored.groupBy(F.col(score).cast("double").alias("s"))
+        scored.groupBy(*by, F.col(score).cast("double").alias("s"))
         .agg(
             F.count_if(F.col(label) == 1).cast("double").alias("pos"),
             F.count_if(F.col(label) == 0).cast("double").alias("neg"),
         )
         .checkpoint()
     )
-    if per.count() <= ONE_TASK_MAX_SCORES:
-        # Few distinct scores: a proven bound, so one ordered pass suffices.
-        bucketed = per.withColumn("bucket", F.lit(0.0)).withColumn("off", F.lit(0.0))
-    else:
-        nb = buckets or max(2, 4 * spark.sparkContext.defaultParallelism)
-        cuts = per.where(~F.isnan("s")).approxQuantile("s", [i / nb for i in range(1, nb)], 1.0 / (4 * nb))
-        inner = sorted({c for c in cuts if c not in (float("inf"), float("-inf"))})
-        splits = [float("-inf"), *inner, float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="bucket", handleInvalid="keep").transform(per)
-        # One row per bucket: at most len(splits) rows, so the offsets are
-        # ordered in one task and broadcast.
-        offsets = (
-            bucketed.groupBy("bucket")
-            .agg(F.sum("neg").alias("bneg"))
-            .withColumn(
-                "off",
-                F.coalesce(
-                    F.sum("bneg").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                    F.lit(0.0),
-                ),
-            )
-            .select("bucket", "off")
-        )
-        bucketed = bucketed.join(F.broadcast(offsets), "bucket")
-    below = F.col("off") + F.coalesce(
-        F.sum("neg").over(Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0.0),
-    )
-    terms = bucketed.select(
-        "pos", "neg", (F.col("pos") * (below + 0.5 * F.col("neg"))).alias("credit")
-    )
-    sums = terms.agg(
+    credit = F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))
+    sums = _with_below(per, "neg", by, buckets).groupBy(*by).agg(
         F.coalesce(F.sum("pos"), F.lit(0.0)).alias("p"),
         F.coalesce(F.sum("neg"), F.lit(0.0)).alias("n"),
-        F.coalesce(F.sum("credit"), F.lit(0.0)).alias("c"),
+        F.coalesce(F.sum(credit), F.lit(0.0)).alias("c"),
     )
     return sums.select(
+        *by,
         F.col("p").cast("long").alias("n_pos"),
         F.col("n").cast("long").alias("n_neg"),
         F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("c") / (F.col("p") * F.col("n")))
@@ -76,6 +60,27 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", bucke
     )
 
 
+def calibration_by_decile(scored: DataFrame, probability: str = "probability", label: str = "label") -> DataFrame:
+    """Share of positives and mean probability per decile of the probability.
+
+    A row's decile is 1 + ⌊10 × rows with a lower probability / all rows⌋, so
+    equal probabilities share one.  No rows give no deciles.
+    """
+    per = (
+        scored.groupBy(F.col(probability).alias("s"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("itm"))
+        .checkpoint()
+    )
+    total = per.agg(F.sum("n")).first()[0] or 1
+    decile = (F.floor(F.col("below") * 10 / total) + 1).cast("int").alias("decile")
+    return (
+        _with_below(per, "n")
+        .groupBy(decile)
+        .agg(F.sum("n").alias("n_rows"), F.sum("itm").alias("n_itm"), (F.sum(F.col("s") * F.col("n")) / F.sum("n")).alias("avg_probability"))
+        .select("decile", "n_rows", "n_itm", (F.col("n_itm") / F.col("n_rows")).alias("itm_rate"), "avg_probability")
+    )
+
+
 def _ratio(num, den):
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 

@@ -23,6 +23,18 @@ def assemble_features(rows: DataFrame, cols=schemas.MODEL_FEATURES, out: str = "
     return rows.select(*rest, F.array(*[F.col(c).cast("double") for c in cols]).alias(out))
 
 
+def day_counts(rows: DataFrame) -> DataFrame:
+    """How many rows (``n``) share a trade date, expiration date and label.
+    The functions below take such counts in place of the rows."""
+    return rows.groupBy("trade_date", "expiration_date", "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _rows(df: DataFrame, condition=None):
+    """The number of rows that meet a condition, given rows or counts of them."""
+    n = F.col("n") if "n" in df.columns else F.lit(1)
+    return F.coalesce(F.sum(n if condition is None else F.when(condition, n)), F.lit(0)).cast("long")
+
+
 def cutoff_date(rows: DataFrame, fraction: float = 0.8):
     """The trade date at 0-based index ``floor(fraction * n)`` of the ``n``
     sorted distinct trade dates; ``None`` when there are none.
@@ -47,18 +59,11 @@ def with_split(rows: DataFrame, cutoff) -> DataFrame:
     )
 
 
-def purge(split_rows: DataFrame, cutoff) -> DataFrame:
-    """Drop training rows whose contract expires after the cutoff: their
-    label depends on closes the test period reveals."""
-    leaks = (F.col("split") == TRAIN) & (F.col("expiration_date") > F.lit(cutoff))
-    return split_rows.where(~F.coalesce(leaks, F.lit(False)))
-
-
 def split_summary(split_rows: DataFrame, cutoff) -> DataFrame:
     """Rows, positives and date range per split, with the cutoff."""
     return split_rows.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("label") == 1).alias("n_pos"),
+        _rows(split_rows).alias("n_rows"),
+        _rows(split_rows, F.col("label") == 1).alias("n_pos"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
     ).withColumn("cutoff_date", F.lit(cutoff).cast("date"))
@@ -68,9 +73,9 @@ def purged_summary(split_rows: DataFrame, cutoff) -> DataFrame:
     """Rows and positives kept per split after the purge, and rows dropped."""
     leaks = F.coalesce((F.col("split") == TRAIN) & (F.col("expiration_date") > F.lit(cutoff)), F.lit(False))
     return split_rows.groupBy("split").agg(
-        F.count_if(~leaks).alias("n_rows"),
-        F.count_if(~leaks & (F.col("label") == 1)).alias("n_pos"),
-        F.count_if(leaks).alias("n_dropped"),
+        _rows(split_rows, ~leaks).alias("n_rows"),
+        _rows(split_rows, ~leaks & (F.col("label") == 1)).alias("n_pos"),
+        _rows(split_rows, leaks).alias("n_dropped"),
     ).withColumn("cutoff_date", F.lit(cutoff).cast("date"))
 
 
@@ -78,8 +83,8 @@ def class_weights(train: DataFrame) -> DataFrame:
     """One row per label present in training: negatives weigh 1, positives
     weigh neg / max(pos, 1), so both classes carry the same total weight."""
     counts = train.agg(
-        F.count_if(F.col("label") == 1).alias("pos"),
-        F.count_if(F.col("label") == 0).alias("neg"),
+        _rows(train, F.col("label") == 1).alias("pos"),
+        _rows(train, F.col("label") == 0).alias("neg"),
     )
     both = F.array(
         F.struct(F.lit(0).alias("label"), F.col("neg").alias("n_rows"), F.lit(1.0).alias("weight")),
@@ -95,7 +100,7 @@ def class_weights(train: DataFrame) -> DataFrame:
 def positive_weight(train: DataFrame) -> float:
     """neg / max(pos, 1) over the training rows, as one number."""
     row = train.agg(
-        F.count_if(F.col("label") == 1).alias("pos"),
-        F.count_if(F.col("label") == 0).alias("neg"),
+        _rows(train, F.col("label") == 1).alias("pos"),
+        _rows(train, F.col("label") == 0).alias("neg"),
     ).first()
     return float(row["neg"]) / max(int(row["pos"]), 1)

@@ -27,6 +27,16 @@ def itm_rate_by_moneyness_bucket(labelled: DataFrame, width: float = 0.05) -> Da
     )
 
 
+def label_by_expiry_week(labelled: DataFrame) -> DataFrame:
+    """Labelled rows and in-the-money rate per expiry week (its Monday) and side:
+    how the label's base rate drifts over the calendar."""
+    week = F.date_trunc("week", "expiration_date").cast("date").alias("expiry_week")
+    counts = labelled.groupBy(week, "option_is_call").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label_expire_itm") == 1).alias("n_itm")
+    )
+    return counts.withColumn("itm_rate", _rate("n_itm", "n_rows"))
+
+
 def itm_rate_by_days_to_expiry(labelled: DataFrame) -> DataFrame:
     return (
         labelled.groupBy("option_is_call", "days_to_expiry")

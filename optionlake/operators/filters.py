@@ -1,28 +1,35 @@
 """Row filters of the labelling flow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import label_expire_itm
 
 
-def filter_labelable(df: DataFrame) -> DataFrame:
-    """Rows whose outcome is known: traded on or before expiry and both
-    closes present.  Expiry-day rows stay."""
-    return df.where(
+def outcome_known() -> Column:
+    """Traded on or before expiry and both closes present.  Expiry-day rows count."""
+    return F.coalesce(
         (F.col("days_to_expiry") >= 0)
         & F.col("underlying_close").isNotNull()
-        & F.col("underlying_close_at_expiry").isNotNull()
+        & F.col("underlying_close_at_expiry").isNotNull(),
+        F.lit(False),
     )
 
 
-def filter_positive_prices(df: DataFrame) -> DataFrame:
-    """Rows whose strike and both closes are strictly positive; NULL and NaN
-    fail."""
+def prices_positive() -> Column:
+    """Strike and both closes strictly positive; NULL and NaN fail."""
     def positive(c):
         return F.coalesce((F.col(c) > 0) & ~F.isnan(c), F.lit(False))
 
-    return df.where(positive("strike_price") & positive("underlying_close") & positive("underlying_close_at_expiry"))
+    return positive("strike_price") & positive("underlying_close") & positive("underlying_close_at_expiry")
+
+
+def filter_labelable(df: DataFrame) -> DataFrame:
+    return df.where(outcome_known())
+
+
+def filter_positive_prices(df: DataFrame) -> DataFrame:
+    return df.where(prices_positive())
 
 
 def add_label(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def trade_date_spans(contracts: DataFrame) -> DataFrame:
 def bound_closes(closes: DataFrame, spans: DataFrame) -> DataFrame:
     """Closes of each root limited to its traded span, inclusive."""
     return (
-        closes.join(F.broadcast(spans), "underlying_root")
+        closes.join(spans, "underlying_root")
         .where(F.col("trade_date").between(F.col("min_date"), F.col("max_date")))
         .select("underlying_root", "trade_date", "underlying_close")
     )

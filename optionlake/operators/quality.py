@@ -4,11 +4,13 @@ Each check is one aggregate, so Spark combines partial counts map-side and
 only a handful of rows reach the driver.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .filters import outcome_known, prices_positive
+
 # Relative accuracy parameter of approximate quantiles: rank error <= n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,13 +25,31 @@ def parse_failed() -> Column:
     )
 
 
-def stage_row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """``(stage, n_rows)`` for each named DataFrame."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows") for name, df in stages.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stage_row_counts(with_expiry: DataFrame, hot_root: str) -> DataFrame:
+    """``(stage, n_rows)`` of the flow, counted in one pass over its joined rows.
+
+    Decoding and the close joins keep every landed line, so these rows stand
+    for the raw, decoded and features stages alike.
+    """
+    every = F.count(F.lit(1))
+    counts = {
+        "raw": every,
+        "decoded": every,
+        "hot_underlying": F.count_if(F.col("underlying_root") == hot_root),
+        "features": every,
+        "labelled": F.count_if(outcome_known() & prices_positive()),
+    }
+    stages = with_expiry.agg(F.array(*[F.struct(F.lit(s).alias("stage"), n.alias("n_rows")) for s, n in counts.items()]).alias("s"))
+    return stages.select(F.inline("s"))
+
+
+def count_negative_expiry(with_expiry: DataFrame) -> DataFrame:
+    """Rows dated after their contract's expiry: in all features, and among labelled rows."""
+    negative = F.col("days_to_expiry") < 0
+    return with_expiry.agg(
+        F.count_if(negative).alias("n_negative"),
+        F.count_if(negative & outcome_known() & prices_positive()).alias("n_negative_labelled"),
+    )
 
 
 def distinct_count(df: DataFrame, column: str, name: str) -> DataFrame:

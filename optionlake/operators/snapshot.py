@@ -35,15 +35,13 @@ def clean_snapshot(raw: DataFrame, prev_close: DataFrame) -> DataFrame:
     text, a missing underlying price taken from the previous close, counts
     filled with 0, and the type read from the symbol when the feed omits it.
 
-    The previous-close side has one row per underlying and is broadcast only
-    below a proven row bound; the join never adds or drops a row because it
-    is unique on ``ticker``.
+    The previous-close side is unique on ``ticker``, so the join never adds or
+    drops a row.
     """
     from .joins import backfill_underlying_price
-    from ..session import broadcast_if_small
 
     typed = add_option_type(coerce_numeric(raw))
-    filled = fill_counts(backfill_underlying_price(typed, broadcast_if_small(prev_close)))
+    filled = fill_counts(backfill_underlying_price(typed, prev_close))
     return filled.select(*SNAPSHOT_COLUMNS)
 
 

@@ -8,14 +8,13 @@ one stage.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.bars import date_bars, decode_bars, decode_contracts, project_bars
-from ..operators.filters import add_label, filter_labelable, filter_positive_prices
+from ..operators.filters import add_label, filter_labelable, filter_positive_prices, label_spot_checks
 from ..operators.joins import (
     add_moneyness,
     add_time_to_expiry,
@@ -24,26 +23,26 @@ from ..operators.joins import (
     join_trade_close,
     trade_date_spans,
 )
-from ..session import broadcast_if_small, new_run_dir
+from ..operators.quality import class_balance, null_counts, parse_failed, summarize
+from ..session import new_run_dir
 from ..sources.bars import scan_day_bars_table
 from ..sources.closes import scan_underlying_closes
 from ..sources.landing import read_landed, table_path
 from ..sources.stages import scan_stage, write_per_underlying, write_stage
 
 
-def few_splits(df: DataFrame) -> bool:
-    """Whether a scan's files give fewer input splits than the cluster has
-    cores (a few large files).  A landing of many files gives enough."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has few input splits; a landing
-    of many files is left as read, with no shuffle."""
-    if not few_splits(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
+# Columns of the labelled table whose NULLs are counted.
+NULL_COUNT_COLUMNS = (
+    "contract_symbol",
+    "trade_date",
+    "expiration_date",
+    "strike_price",
+    "underlying_close",
+    "T_years",
+    "moneyness",
+    "underlying_close_at_expiry",
+    "label_expire_itm",
+)
 
 def require_rows(df: DataFrame, name: str) -> DataFrame:
     """Stop when ``df`` is empty; otherwise return it unchanged."""
@@ -52,18 +51,14 @@ def require_rows(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def features_from(contracts: DataFrame, closes: DataFrame, closes_bound: DataFrame | None = None) -> DataFrame:
-    """Contracts + bounded closes → features.  ``closes`` must already be
-    limited to each root's traded span."""
-    lookup = broadcast_if_small(closes, bound=closes_bound)
-    return add_moneyness(add_time_to_expiry(join_trade_close(contracts, lookup)))
+def features_from(contracts: DataFrame, closes: DataFrame) -> DataFrame:
+    """Contracts + closes → features."""
+    return add_moneyness(add_time_to_expiry(join_trade_close(contracts, closes)))
 
 
-def labelled_from(features: DataFrame, closes: DataFrame, closes_bound: DataFrame | None = None) -> DataFrame:
-    """Features + the same bounded closes → the labelled training table."""
-    lookup = broadcast_if_small(closes, bound=closes_bound)
-    with_expiry = join_expiry_close(features, lookup)
-    return filter_positive_prices(add_label(filter_labelable(with_expiry)))
+def labelled_from(features: DataFrame, closes: DataFrame) -> DataFrame:
+    """Features + closes limited to each root's traded span → the labelled training table."""
+    return filter_positive_prices(add_label(filter_labelable(join_expiry_close(features, closes))))
 
 
 class Landing:
@@ -79,11 +74,8 @@ class Landing:
     def raw_scan(self) -> DataFrame:
         return scan_day_bars_table(self.spark, table_path(self.folder, "day_bars"))
 
-    def raw_bars(self) -> DataFrame:
-        return spread(self.raw_scan())
-
     def decoded(self) -> DataFrame:
-        return decode_bars(self.raw_bars())
+        return decode_bars(self.raw_scan())
 
     def all_closes(self, start=None, end=None) -> DataFrame:
         return scan_underlying_closes(self.table("underlying_aggs"), start, end)
@@ -91,21 +83,15 @@ class Landing:
     def bounded_closes(self) -> DataFrame:
         return bound_closes(self.all_closes(), trade_date_spans(self.decoded()))
 
-    @cached_property
-    def _lookup(self) -> DataFrame:
-        """The bounded closes, hinted for broadcast once their size is
-        proven; the count runs once per landing view, not once per join."""
-        return broadcast_if_small(self.bounded_closes(), bound=self.all_closes())
-
     def features(self) -> DataFrame:
-        lookup = self._lookup
-        return add_moneyness(add_time_to_expiry(join_trade_close(self.decoded(), lookup)))
+        # A root's trade dates lie in its traded span, so the closes need no bounds here.
+        return features_from(self.decoded(), self.all_closes())
 
     def with_expiry_close(self) -> DataFrame:
-        return join_expiry_close(self.features(), self._lookup)
+        return join_expiry_close(self.features(), self.bounded_closes())
 
     def labelled(self) -> DataFrame:
-        return filter_positive_prices(add_label(filter_labelable(self.with_expiry_close())))
+        return labelled_from(self.features(), self.bounded_closes())
 
 
 @dataclass
@@ -121,23 +107,20 @@ class FlowRun:
 
 
 def run_decode(spark: SparkSession, raw_bars: DataFrame, run: FlowRun) -> FlowRun:
-    """Write the bars stage, then decode it into the contracts stage.
-
-    The landed files are scanned once; the decode reads the columnar bars
-    stage.  Both stages are partitioned by trade date, which needs no shuffle
-    when the landing has many files, because each landed file holds (nearly)
-    one day.  A landing of a few large files is range-partitioned on (trade
-    date, contract) instead, so each task writes a few days rather than a
-    file for every day, and a day holding a third of all rows is still split
-    over many tasks.
+    """Write the bars stage, decode it into the contracts stage, and store
+    the report on both.
+
+    Bars are range-partitioned on trade date and contract, so each task writes
+    a few days however the landing was cut into files, and a day with a third
+    of all rows is split.  The hash of the whole row splits lines without a
+    symbol.
     """
     dated = date_bars(project_bars(raw_bars))
-    if few_splits(raw_bars):
-        cores = spark.sparkContext.defaultParallelism
-        dated = dated.repartitionByRange(cores, "trade_date", "contract_symbol")
-    run.bars = write_stage(dated, f"{run.root}/bars", ("trade_date",))
+    laid_out = dated.repartitionByRange("trade_date", "contract_symbol", F.xxhash64(*dated.columns))
+    run.bars = write_stage(laid_out, f"{run.root}/bars", ("trade_date",))
     bars = scan_stage(spark, run.bars, schemas.BARS)
     run.contracts = write_stage(decode_contracts(bars), f"{run.root}/contracts", ("trade_date",))
+    decode_report(spark, run).write.parquet(f"{run.root}/reports/decode")
     return run
 
 
@@ -145,14 +128,8 @@ def decode_report(spark: SparkSession, run: FlowRun) -> DataFrame:
     """Rows per stage and parse failures of a decode run, in one row each."""
     bars = scan_stage(spark, run.bars, schemas.BARS)
     contracts = scan_stage(spark, run.contracts, schemas.CONTRACTS)
-    failed = (
-        F.col("underlying_root").isNull()
-        | (F.col("underlying_root") == "")
-        | F.col("expiration_date").isNull()
-        | F.col("strike_price").isNull()
-    )
     n_bars = bars.agg(F.count(F.lit(1)).alias("n")).select(F.lit("bars").alias("stage"), "n")
-    n_contracts = contracts.agg(F.count(F.lit(1)).alias("n"), F.count_if(failed).alias("f"))
+    n_contracts = contracts.agg(F.count(F.lit(1)).alias("n"), F.count_if(parse_failed()).alias("f"))
     return n_bars.withColumn("n_failed", F.lit(None).cast("long")).unionByName(
         n_contracts.select(F.lit("contracts").alias("stage"), "n", F.col("f").alias("n_failed"))
     ).withColumnRenamed("n", "n_rows")
@@ -163,19 +140,33 @@ def run_features(spark: SparkSession, closes: DataFrame, run: FlowRun) -> FlowRu
     features stage kept per underlying."""
     contracts = scan_stage(spark, run.contracts, schemas.CONTRACTS)
     bounded = bound_closes(closes, trade_date_spans(contracts))
-    run.closes = write_stage(bounded.repartition(1), f"{run.root}/closes")
+    run.closes = write_stage(bounded, f"{run.root}/closes")
     stored = require_rows(scan_stage(spark, run.closes, schemas.CLOSES), "closes")
     run.features = write_per_underlying(features_from(contracts, stored), f"{run.root}/features")
     return run
 
 
+def check_labelled(labelled: DataFrame) -> None:
+    """Stop when a labelled row is dated after its expiry or has a label other
+    than the one its prices force."""
+    late = labelled.where("days_to_expiry < 0").count()
+    wrong = label_spot_checks(labelled).where("not (label_expire_itm <=> expected_label)").count()
+    if late or wrong:
+        raise ValueError(f"labelled rows: {late} are dated after expiry and {wrong} have a wrong label")
+
+
 def run_labelled(spark: SparkSession, run: FlowRun) -> FlowRun:
-    """Write the labelled stage kept per underlying.  The features stage is
-    already laid out per root, so this write needs no shuffle."""
+    """Write the labelled stage kept per underlying, check it, and store its
+    reports.  The features stage is already laid out per root, so this write
+    needs no shuffle."""
     features = scan_stage(spark, run.features, schemas.FEATURES)
     closes = scan_stage(spark, run.closes, schemas.CLOSES)
-    labelled = labelled_from(features, closes)
-    run.labelled = write_stage(labelled, f"{run.root}/labelled", ("underlying_root",))
+    run.labelled = write_stage(labelled_from(features, closes), f"{run.root}/labelled", ("underlying_root",))
+    labelled = scan_stage(spark, run.labelled, schemas.LABELLED)
+    check_labelled(labelled)
+    class_balance(labelled).write.parquet(f"{run.root}/reports/class-balance")
+    null_counts(labelled, NULL_COUNT_COLUMNS).write.parquet(f"{run.root}/reports/null-counts")
+    summarize(labelled, "moneyness").write.parquet(f"{run.root}/reports/moneyness")
     return run
 
 

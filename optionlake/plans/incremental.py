@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import file_date as file_date_fn
 from ..operators.joins import bound_closes, pending_files, trade_date_spans
-from ..session import broadcast_if_small, new_run_dir
+from ..session import new_run_dir
 from ..sources.closes import session_candidates
 from ..sources.stages import scan_stage, write_stage
 from .flow import FlowRun, Landing, features_from, labelled_from, run_decode, run_features, run_labelled
@@ -70,7 +70,7 @@ def ingest_days(spark: SparkSession, folder: str, target: str, log: str, dry_run
     if dry_run or days.isEmpty():
         return days
     bars = Landing(spark, folder).table("day_bars")
-    chosen = broadcast_if_small(days.select("source_key", "file_date"))
+    chosen = days.select("source_key", "file_date")
     loaded = bars.join(chosen, "source_key").select(*[f.name for f in schemas.LANDED["day_bars"].fields], "file_date")
     write_stage(loaded, target, ("file_date",), replace_partitions=True)
     days.select(
@@ -117,7 +117,7 @@ def merge_closes(spark: SparkSession, table: str, responses: DataFrame) -> DataF
     incoming = session_candidates(responses)
     stored = _read_or_none(spark, table, VERSIONED_CLOSES_SCHEMA)
     if stored is not None:
-        roots = broadcast_if_small(incoming.select("underlying_root").distinct())
+        roots = incoming.select("underlying_root").distinct()
         incoming = incoming.unionByName(stored.join(roots, "underlying_root", "left_semi"))
     staged = f"{new_run_dir(spark, 'closes-merge')}/closes"
     _latest(incoming).write.parquet(staged)
@@ -164,16 +164,16 @@ def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFr
     ``(underlying_root, n_replaced, n_added)`` per affected root."""
     contracts = scan_stage(spark, run.contracts, schemas.CONTRACTS)
     bounded = bound_closes(new_closes, trade_date_spans(contracts))
-    new_path = write_stage(bounded.repartition(1), f"{run.root}/closes-refreshed")
+    new_path = write_stage(bounded, f"{run.root}/closes-refreshed")
     new_b = scan_stage(spark, new_path, schemas.CLOSES)
     old_b = scan_stage(spark, run.closes, schemas.CLOSES)
-    changed_path = write_stage(changed_close_keys(old_b, new_b).repartition(1), f"{run.root}/closes-changed")
+    changed_path = write_stage(changed_close_keys(old_b, new_b), f"{run.root}/closes-changed")
     changed = spark.read.parquet(changed_path)
     if changed.isEmpty():
         return spark.createDataFrame([], "underlying_root string, n_replaced long, n_added long")
 
-    lookup = broadcast_if_small(changed)
-    roots = broadcast_if_small(changed.select("underlying_root").distinct())
+    lookup = changed
+    roots = changed.select("underlying_root").distinct()
     at_trade = lookup.select("underlying_root", "trade_date", F.lit(True).alias("_t"))
     at_expiry = lookup.select(
         "underlying_root", F.col("trade_date").alias("expiration_date"), F.lit(True).alias("_e")

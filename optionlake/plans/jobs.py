@@ -26,20 +26,7 @@ from ..sources.closes import scan_prev_close as scan_prev_close_fn
 from ..sources.landing import table_path
 from ..sources.manifest import scan_file_manifest as scan_file_manifest_fn
 from ..sources.snapshot import scan_option_snapshot as scan_option_snapshot_fn
-from .flow import Landing, build_features_job, build_labelled_job, decode_bars_job, run_flow
-
-# Columns of the labelled table whose NULLs are counted.
-NULL_COUNT_COLUMNS = (
-    "contract_symbol",
-    "trade_date",
-    "expiration_date",
-    "strike_price",
-    "underlying_close",
-    "T_years",
-    "moneyness",
-    "underlying_close_at_expiry",
-    "label_expire_itm",
-)
+from .flow import NULL_COUNT_COLUMNS, Landing, build_features_job, build_labelled_job, decode_bars_job, run_flow
 
 LABELABLE_COLUMNS = (
     "contract_symbol",
@@ -130,7 +117,7 @@ def scan_day_bars(spark: SparkSession, folder: str, skip_corrupt: bool = False)
 
 
 def project_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return bar_ops.project_bars(Landing(spark, folder).raw_bars())
+    return bar_ops.project_bars(Landing(spark, folder).raw_scan())
 
 
 def decode_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,16 +229,7 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    land = Landing(spark, folder)
-    return quality.stage_row_counts(
-        {
-            "raw": land.table("day_bars"),
-            "decoded": land.decoded(),
-            "hot_underlying": bar_ops.filter_underlying(land.decoded()),
-            "features": land.features(),
-            "labelled": land.labelled(),
-        }
-    )
+    return quality.stage_row_counts(Landing(spark, folder).with_expiry_close(), bar_ops.HOT_UNDERLYING)
 
 
 def distinct_trade_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,16 +257,7 @@ def count_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_negative_expiry(spark: SparkSession, folder: str) -> DataFrame:
-    land = Landing(spark, folder)
-    def negatives(df, tag):
-        return df.agg(F.count_if(F.col("days_to_expiry") < 0).alias("n")).select(F.lit(tag).alias("of"), "n")
-
-    # Two one-row counts, turned into two columns of one row.
-    both = negatives(land.features(), "features").unionByName(negatives(land.labelled(), "labelled"))
-    return both.agg(
-        F.max(F.when(F.col("of") == "features", F.col("n"))).alias("n_negative"),
-        F.max(F.when(F.col("of") == "labelled", F.col("n"))).alias("n_negative_labelled"),
-    )
+    return quality.count_negative_expiry(Landing(spark, folder).with_expiry_close())
 
 
 def decode_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,6 +302,10 @@ def itm_rate_by_moneyness_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.itm_rate_by_moneyness_bucket(Landing(spark, folder).labelled())
 
 
+def label_by_expiry_week(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.label_by_expiry_week(Landing(spark, folder).labelled())
+
+
 def itm_rate_by_days_to_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.itm_rate_by_days_to_expiry(Landing(spark, folder).labelled())
 

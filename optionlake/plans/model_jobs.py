@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..ml.classifier import ExpiryModel, TrainConfig, fit, score_scaled
 from ..ml.metrics import classification_report as report_of
+from ..ml.metrics import calibration_by_decile as calibration_of
 from ..ml.metrics import roc_auc as auc_of
 from ..ml.scaler import Scaler
 from ..ml.split import (
@@ -24,6 +25,7 @@ from ..ml.split import (
     assemble_features as assemble,
     class_weights as weights_of,
     cutoff_date,
+    day_counts,
     model_rows,
     positive_weight,
     purged_summary,
@@ -35,13 +37,15 @@ from ..sources.stages import scan_stage
 from .flow import Landing, require_rows, run_flow
 
 
-def _split_rows(spark: SparkSession, folder: str, fraction: float = 0.8):
-    """Complete labelled rows tagged by split, and the cutoff.  The rows are
-    checkpointed once, so finding the cutoff and the report that follows
-    read them instead of running the flow twice."""
-    rows = model_rows(Landing(spark, folder).labelled()).checkpoint()
-    cutoff = cutoff_date(rows, fraction)
-    return with_split(rows, cutoff), cutoff
+def _day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of complete labelled rows per trade date, expiration date and label, kept for several reads."""
+    return day_counts(model_rows(Landing(spark, folder).labelled())).checkpoint()
+
+
+def _split_rows(spark: SparkSession, folder: str, fraction: float = 0.8, keep=("expiration_date",)) -> DataFrame:
+    """Complete labelled rows tagged by split."""
+    rows = model_rows(Landing(spark, folder).labelled(), keep)
+    return with_split(rows, cutoff_date(rows, fraction))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,33 +56,35 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFrame:
     """Rows, positives and date range of the train and test splits."""
-    split, cutoff = _split_rows(spark, folder, fraction)
-    return split_summary(split, cutoff).select("split", "n_rows", "n_pos", "first_date", "last_date", "cutoff_date")
+    counts = _day_counts(spark, folder)
+    cutoff = cutoff_date(counts, fraction)
+    return split_summary(with_split(counts, cutoff), cutoff).select("split", "n_rows", "n_pos", "first_date", "last_date", "cutoff_date")
 
 
 def purged_split(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFrame:
     """The split less training rows that expire after the cutoff."""
-    split, cutoff = _split_rows(spark, folder, fraction)
-    return purged_summary(split, cutoff).select("split", "n_rows", "n_pos", "n_dropped", "cutoff_date")
+    counts = _day_counts(spark, folder)
+    cutoff = cutoff_date(counts, fraction)
+    return purged_summary(with_split(counts, cutoff), cutoff).select("split", "n_rows", "n_pos", "n_dropped", "cutoff_date")
 
 
 def standardize(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFrame:
-    """Every row z-scored with the training rows' statistics."""
-    split, _ = _split_rows(spark, folder, fraction)
-    rows = assemble(split)
+    """Every row z-scored with the training rows' statistics, which are saved for scoring."""
+    rows = assemble(_split_rows(spark, folder, fraction))
     scaler = Scaler.fit(rows.where(F.col("split") == TRAIN), width=len(schemas.MODEL_FEATURES))
+    scaler.to_frame(spark).coalesce(1).write.parquet(f"{new_run_dir(spark, 'scaler')}/statistics")
     return scaler.transform(rows).select("split", "scaled", "label")
 
 
 def class_weights(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFrame:
-    split, _ = _split_rows(spark, folder, fraction)
-    return weights_of(split.where(F.col("split") == TRAIN))
+    counts = _day_counts(spark, folder)
+    return weights_of(with_split(counts, cutoff_date(counts, fraction)).where(F.col("split") == TRAIN))
 
 
 def _baseline_scored(spark: SparkSession, folder: str, fraction: float) -> DataFrame:
     """Test rows scored by signed moneyness: moneyness for calls, its
     negative for puts; predicted in the money when that is at least 0."""
-    split, _ = _split_rows(spark, folder, fraction)
+    split = _split_rows(spark, folder, fraction, keep=("underlying_root",))
     s = F.when(F.col("option_is_call") == 1, F.col("moneyness")).otherwise(-F.col("moneyness"))
     return (
         split.where(F.col("split") == TEST)
@@ -92,6 +98,12 @@ def roc_auc(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFram
     return auc_of(_baseline_scored(spark, folder, fraction), "score", "label")
 
 
+def auc_by_root(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFrame:
+    """Exact test AUC of the signed-moneyness score per underlying, to find
+    those where moneyness alone is a weak signal."""
+    return auc_of(_baseline_scored(spark, folder, fraction), "score", "label", by=["underlying_root"])
+
+
 def classification_report(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFrame:
     """Per-class and averaged precision, recall and F1 of the signed-moneyness
     prediction on the test split."""
@@ -153,7 +165,7 @@ def train_model(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig
         F.count_if(F.col("label") == 1).alias("n_test_pos"),
         F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
     ).first()
-    n_train = spark.read.parquet(f"{root}/train-rows").count()
+    n_train = train.count()
     best = [h for h in history if h[2]][-1]
     metrics = {
         "n_train": n_train,
@@ -176,6 +188,13 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def calibration_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of test rows that expired in the money per decile of the trained
+    model's probability."""
+    run = train_model(spark, folder)
+    return calibration_of(run.model.score(spark.read.parquet(run.test_path)))
+
+
 def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """Per-epoch test AUC of the training run and the epoch whose weights
     were kept."""

@@ -1,15 +1,9 @@
-"""Where jobs write, and when a lookup side may be broadcast."""
+"""Where jobs write."""
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup table, in rows, that is ever broadcast.  Closes and previous
-# closes have one row per underlying and session day; past this they are
-# shuffled like any other join side.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -33,16 +27,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new name under the shared folder for one run of ``job``; its first writer creates it."""
     return f"{work_root(spark)}/optionlake/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(lookup: DataFrame, bound: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``lookup`` only when its size is proven small.
-
-    ``bound`` is a cheap table with at least as many rows as ``lookup`` (for
-    example the unfiltered closes); it is counted instead of ``lookup`` when
-    counting ``lookup`` itself would rescan the big table.  Above the bound
-    the join stays a shuffle join, where adaptive execution can split skewed
-    keys.
-    """
-    n = (bound if bound is not None else lookup).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup

@@ -9,7 +9,7 @@ import pytest
 
 from optionlake.ml import network
 from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, score_scaled
-from optionlake.ml.metrics import classification_report, roc_auc
+from optionlake.ml.metrics import calibration_by_decile, classification_report, roc_auc
 from optionlake.ml.scaler import Scaler
 from optionlake.ml.split import class_weights, cutoff_date, purged_summary, split_summary, with_split
 
@@ -32,19 +32,42 @@ def test_auc_hand_example(spark):
     assert r["auc"] == pytest.approx(0.833333, abs=1e-6)
 
 
-@pytest.mark.parametrize("buckets", [None, 3])
-def test_auc_matches_brute_force_with_ties_and_buckets(spark, monkeypatch, buckets):
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_auc_matches_brute_force_with_ties_and_buckets(spark, buckets):
     rng = np.random.default_rng(7)
     labels = rng.integers(0, 2, 400).tolist()
     scores = np.round(rng.normal(size=400), 1).tolist()  # many ties
     df = spark.createDataFrame([(int(y), float(s)) for y, s in zip(labels, scores)], "label int, score double")
-    if buckets:
-        # Force the bucketed path on a small table.
-        monkeypatch.setattr("optionlake.ml.metrics.ONE_TASK_MAX_SCORES", 0)
     r = roc_auc(df, buckets=buckets).first()
     assert r["auc"] == pytest.approx(brute_auc(labels, scores), abs=1e-12)
 
 
+def test_auc_of_each_group_matches_brute_force(spark):
+    rng = np.random.default_rng(8)
+    rows = [("AB"[int(g)], int(y), float(s)) for g, y, s in zip(rng.integers(0, 2, 300), rng.integers(0, 2, 300), np.round(rng.normal(size=300), 1))]
+    df = spark.createDataFrame([*rows, ("C", 1, 0.5)], "root string, label int, score double")
+    got = {r["root"]: r["auc"] for r in roc_auc(df, by=["root"], buckets=5).collect()}
+    for root in "AB":
+        own = [r for r in rows if r[0] == root]
+        assert got[root] == pytest.approx(brute_auc([r[1] for r in own], [r[2] for r in own]), abs=1e-12)
+    assert math.isnan(got["C"])
+
+
+def test_auc_without_rows_is_nan(spark):
+    r = roc_auc(spark.createDataFrame([], "label int, score double")).first()
+    assert (r["n_pos"], r["n_neg"]) == (0, 0) and math.isnan(r["auc"])
+
+
+def test_calibration_puts_equal_probabilities_in_one_decile(spark):
+    # 20 rows: four at 0.1, then one each; the rows below 0.1 are none, so all four are in decile 1.
+    probabilities = [0.1] * 4 + [0.2 + k / 100 for k in range(16)]
+    df = spark.createDataFrame([(p, k % 2) for k, p in enumerate(probabilities)], "probability double, label int")
+    got = {r["decile"]: r for r in calibration_by_decile(df).collect()}
+    assert got[1]["n_rows"] == 4 and got[1]["n_itm"] == 2 and got[1]["avg_probability"] == pytest.approx(0.1)
+    assert 2 not in got and all(got[d]["n_rows"] == 2 and got[d]["itm_rate"] == 0.5 for d in range(3, 11))
+    assert calibration_by_decile(df.limit(0)).count() == 0
+
+
 def test_auc_nan_with_one_class(spark):
     df = spark.createDataFrame([(1, 0.2), (1, 0.3)], "label int, score double")
     assert math.isnan(roc_auc(df).first()["auc"])
@@ -119,8 +142,9 @@ def test_purge_drops_training_rows_expiring_after_cutoff(spark):
 
 def test_early_stop_rule_example():
     aucs = [0.8, 0.9] + [0.90005] * 6 + [0.99] * 5
-    assert early_stop_rule(aucs) == (8, 2)
-    assert early_stop_rule([float("nan")] * 6) == (6, 6)
+    assert [early_stop_rule(aucs[:n])[1] for n in (2, 7, 8)] == [False, False, True]
+    assert early_stop_rule(aucs[:8]) == (2, True)
+    assert early_stop_rule([float("nan")] * 6) == (6, True)
 
 
 def test_gradient_matches_finite_differences():
@@ -148,14 +172,14 @@ def _separable(spark, n, seed):
 
 def test_fit_learns_and_reloaded_model_scores_the_same(spark, scratch):
     train, valid = _separable(spark, 600, 1), _separable(spark, 200, 2)
-    cfg = TrainConfig(hidden=(8, 4), lr=1e-2, batch=32, max_epochs=10, patience=3, rows_per_partition=250)
+    cfg = TrainConfig(hidden=(8, 4), lr=1e-2, batch=32, max_epochs=10, patience=3, shards=3)
     params, sizes, history = fit(train, valid, 1.0, f"{scratch}/fit", cfg, width=3)
-    assert 1 <= len(history) <= 10 and sum(h[2] for h in history) >= 1
+    assert 1 <= len(history) <= 10 and sum(h[2] for h in history) == 1
     best = [h for h in history if h[2]][-1]
     assert best[1] > 0.9
-    # Partition-parallel fit is repeatable with a fixed seed.
-    again, _, _ = fit(train, valid, 1.0, f"{scratch}/fit2", cfg, width=3)
-    np.testing.assert_allclose(params, again)
+    # The layout of the rows does not change the model.
+    again, _, _ = fit(train.repartition(5), valid, 1.0, f"{scratch}/fit2", cfg, width=3)
+    np.testing.assert_array_equal(params, again)
 
     model = ExpiryModel(Scaler([0.0] * 3, [1.0] * 3), sizes, params)
     model.save(spark, f"{scratch}/model")
