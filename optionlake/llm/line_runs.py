@@ -7,7 +7,8 @@ interval of the suffix array whose longest common prefix is at least that long;
 the interval's first suffix in document order is the original, the others are
 later copies.  Suffixes whose rank occurs once drop out, so later rounds handle
 only what still repeats.  Overlapping copies add up to maximal repeated runs,
-and those of some length are deleted.
+which are deleted.  Runs of empty lines alone stay, as they only set paragraphs
+apart.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ from pyspark.sql import functions as F
 
 from optionlake.llm.shared import stored
 
-# A repeated run is deleted from this many characters on.
-MIN_CHARS = 20
-
 
 def repeated_stretches(lines: DataFrame) -> DataFrame:
     """Stretches of 1, 2, 4, ... lines of ``lines(doc_id, line, hash)`` that also stand earlier: doc_id, line, n.
@@ -62,9 +60,12 @@ def _kept(lines: list[str], copies: dict[int, int], min_chars: int) -> list[str]
     return kept + (run if sum(map(len, run)) < min_chars else [])
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     """``docs`` with later copies of line runs deleted from text, and n_lines and n_removed added.
 
+    Runs shorter than ``min_chars`` characters stay; by default those are the
+    ones without any text.
+
     Lines end at \\n.  All columns are kept, as are documents that lose all their
     lines (their text is then empty).  A null text stays null with no lines.
     Rows without a doc_id are left alone; rows that repeat a doc_id are taken as

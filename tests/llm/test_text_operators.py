@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from optionlake.llm import benchmark_leaks, html_text, licenses, line_runs, packing, records, repeats, simhash, sketches, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, length int"  # a column whose name the operators use themselves
@@ -142,11 +143,22 @@ def test_repeated_passages(docs, texts, nothing):
 
 def test_repeated_line_runs(spark, nothing):
     rows = [(1, "one long line that repeats\nb\nc\nunique 1", 0), (2, "x\none long line that repeats\nb\nc", 0), (3, "b\nc", 0), (4, None, 0), (None, "b", 0), (5, "", 0)]
-    got = {r.doc_id: (r.text, r.n_removed) for r in line_runs.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_runs.remove_repeated_lines(docs, min_chars=20).collect()}
     assert got == {1: (rows[0][1], 0), 2: ("x", 3), 3: ("b\nc", 0), 4: (None, 0), None: ("b", 0), 5: ("", 0)}
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_runs.remove_repeated_lines(docs).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("x", 3), 3: ("", 2), 4: (None, 0), None: ("b", 0), 5: ("", 0)}
     assert line_runs.remove_repeated_lines(nothing).count() == 0
 
 
+def test_short_repeated_lines_go_and_empty_lines_stay(spark):
+    rows = [(1, "a\nb", 0), (2, "new\n\nb\nolder", 0), (3, "b\n\n\na", 0), (4, "\n", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_runs.remove_repeated_lines(docs).collect()}
+    assert got == {1: ("a\nb", 0), 2: ("new\n\nolder", 1), 3: ("\n", 2), 4: ("\n", 0)}
+    assert {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == {1, 2, 4}
+
+
 def test_toxic_tokens_are_learned_and_found(spark):
     # Made-up insults; "grumf" and any word that begins with "zlork".
     rng = random.Random(1)
