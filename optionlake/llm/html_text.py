@@ -4,8 +4,9 @@ A page becomes lines: the text between two block-level tags.  Each line's ratio
 of text to tags is smoothed along the page by a Gaussian, and lines cluster by
 a threshold on it.  A region (the nearest enclosing article, section or other
 container) is content if one of its lines is; it is then taken whole, so short
-lines between long ones stay.  Menus, adverts, comments and the like are known
-by their tags, roles and class names and never become lines.
+lines between long ones stay.  An article or main element is one region with the
+tables, sections and other containers in it.  Menus, adverts, comments and the
+like are known by their tags, roles and class names and never become lines.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class PageLines(HTMLParser):
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
-        self.regions: list[tuple[str, int]] = [("", 0)]
+        self.regions: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, in an article or main element
         self.n_regions = 0
         self.skipped: list[str] = []  # the dropped element and open ones of its name inside
 
@@ -53,7 +54,7 @@ class PageLines(HTMLParser):
         self.text, self.tags = [], 0
 
     def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED or tag == "header" and not any(r[0] in ("article", "main") for r in self.regions):
+        if tag in DROPPED or tag == "header" and not self.regions[-1][2]:
             return True
         if tag in ("html", "body", "article", "main") or not attrs:
             return False
@@ -76,8 +77,11 @@ class PageLines(HTMLParser):
         elif self._dropped(tag, attrs):
             self.skipped = [tag]
         elif tag in CONTAINERS:
-            self.n_regions += 1
-            self.regions.append((tag, self.n_regions))
+            _, region, whole = self.regions[-1]
+            if not whole:
+                self.n_regions += 1
+                region = self.n_regions
+            self.regions.append((tag, region, whole or tag in ("article", "main")))
         self.tags += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

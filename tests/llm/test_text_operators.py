@@ -197,6 +197,16 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p><br></p>") == ""
 
 
+def test_short_texts_inside_an_article_stay():
+    long, short = "word" * 100, [f"cell {n:03}" for n in range(16)]
+    table = "<table><tr>" + "".join(f"<td>{s}</td>" for s in short) + "</tr></table>"
+    boxes = "".join(f"<section><div>{s}</div></section>" for s in short)
+    for tag in ("article", "main"):
+        for inner in (table, boxes):
+            html = f"<body><{tag}><p>{long}</p>{inner}<p>{long}</p></{tag}><div>outside</div></body>"
+            assert html_text.main_text(html).split("\n\n")[:18] == [long, *short, long]
+
+
 def test_benchmark_leaks(spark, docs, texts, nothing):
     item = "What colour is the quick brown fox that jumps over dogs? It is brown of course."
     rows = [(1, "before it. " + item + " after", 0), (2, "What colour is the quick brown fox that jumps over dogs?", 0), (3, None, 0), (4, item.upper(), 0)]
