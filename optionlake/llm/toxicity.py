@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from optionlake.llm import words
 
-# Documents of each label that the model is fitted on, at most, and the
-# characters read of each.  Scoring reads every document whole.
+# Documents of each label that the model is fitted on, at most.  Their texts
+# are read whole, as in scoring.
 FIT_DOCS = 1000
-FIT_CHARS = 3000
 
 _FEATURES = 1 << 18
 _BLOCK = 256
@@ -185,10 +184,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def fit_on(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS, fit_chars: int = FIT_CHARS) -> ToxicityModel:
+def fit_on(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> ToxicityModel:
     """A model fitted on up to ``fit_docs`` labelled documents of each label, none of them held out."""
     known = labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    texts = docs.where("text is not null").select("doc_id", F.substring("text", 1, fit_chars).alias("text"))
+    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     counts = dict(known.groupBy(F.col("toxic").cast("int")).count().collect())
     rows = []
     for label in (1, 0):

@@ -177,6 +177,17 @@ def test_toxic_tokens_are_learned_and_found(spark):
     assert [tuple(s) for s in got[102].spans] == [(4, 10)]
 
 
+def test_late_toxic_words_are_learned(spark):
+    # Made-up texts whose insult "grumf" stands only near the end.
+    rng = random.Random(2)
+    plain = ["".join(rng.choices("abcdefg", k=5)) for _ in range(200)]
+    text = lambda bad: " ".join([*rng.choices(plain, k=600), *(["grumf", rng.choice(plain)] * 3 if bad else [])])
+    docs = spark.createDataFrame([(i, text(i % 2), 0) for i in range(200)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    got = toxicity.score(docs, toxicity.fit_on(docs, labels)).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in got) >= 195
+
+
 def test_marginals_equal_enumeration():
     model = toxicity.ToxicityModel(np.zeros(1), 0.0, (-1.0, 0.5, 1.5))
     e = np.array([0.3, -1.0, 2.0, 0.1])
