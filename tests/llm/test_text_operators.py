@@ -229,10 +229,32 @@ def test_benchmark_leaks(spark, docs, texts, nothing):
 
 def test_sketches_recover_the_difference(spark):
     lines = lambda *names: "\n".join(f"paragraph {n}" for n in names)
-    rows = [(lines(*range(60)), lines(*range(5, 64))), ("", None), ("a", "b"), (lines(1, 2), lines(2, 1))]
-    df = spark.createDataFrame(rows, "a string, b string").select(sketches.digests(F.col("a")).alias("a"), sketches.digests(F.col("b")).alias("b"))
-    got = df.select(sketches.differing(F.col("a"), F.col("b")), sketches.likeness(F.col("a"), F.col("b")), sketches.fingerprint(F.col("a")) == sketches.fingerprint(F.col("b"))).collect()
-    assert [tuple(r) for r in got] == [(9, 55 / 64, False), (0, 1.0, True), (2, 0.0, False), (0, 1.0, True)]
+    texts = [(lines(*range(60)), lines(*range(5, 64))), ("", None), ("a", "b"), (lines(1, 2), lines(2, 1)), (lines(*range(9000)), lines(*range(4000, 9005))), ("", lines(*range(40)))]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "id long, a string, b string")
+    rows = rows.select("id", sketches.digests(F.col("a")).alias("a"), sketches.digests(F.col("b")).alias("b"))
+    found = sketches.compare(rows, "id", keep_digests=True).join(rows, "id").collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert sorted(r.only_a) == sorted(set(r.a) - set(r.b)) and sorted(r.only_b) == sorted(set(r.b) - set(r.a))
+    counts = {r.id: (r.only_a, r.only_b) for r in sketches.compare(rows, "id").collect()}
+    assert counts == {0: (5, 4), 1: (0, 0), 2: (1, 1), 3: (0, 0), 4: (4000, 5), 5: (0, 40)}
+    prints = {r.id: (r.a, r.b) for r in sketches.fingerprints(rows, "id", ["a", "b"]).collect()}
+    assert [prints[i][0] == prints[i][1] for i in range(6)] == [False, True, False, True, False, False]
+    assert sketches.compare(rows.limit(0), "id").count() == 0
+
+
+def test_fingerprints_hold_what_peeling_needs(spark):
+    texts = spark.createDataFrame([(1, "a\nb\nc"), (2, "a")], "id long, text string").select("id", sketches.digests(F.col("text")).alias("print"))
+    whole = {r.id: r.print for r in sketches.fingerprints(texts, "id", ["print"]).collect()}
+    cells = lambda text: {text[i : i + 2]: [int(x, 16) for x in (text[i + 2 : i + 10], text[i + 10 : i + 26], text[i + 26 : i + 42])] for i in range(0, len(text), 42)}
+    more, less = cells(whole[1]), cells(whole[2])
+    assert sum(n for n, _, _ in more.values()) == 9 and sum(n for n, _, _ in less.values()) == 3
+    assert less.keys() <= more.keys()
+
+
+def test_likeness(spark):
+    row = spark.range(1).select(*[sketches.likeness(*map(F.lit, x)).alias(str(i)) for i, x in enumerate([(60, 59, 9), (0, 0, 0), (1, 1, 2), (2, 2, 0)])]).first()
+    assert tuple(row) == (55 / 64, 1.0, 0.0, 1.0)
 
 
 def test_licenses(spark, nothing):
