@@ -9,10 +9,11 @@ through their expected number, the score of the document.
 
 from __future__ import annotations
 
+import io
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionlake.llm import words
+from optionlake.llm.shared import stored
 
 # Documents of each label that the model is fitted on, at most.  Their texts
 # are read whole, as in scoring.
 FIT_DOCS = 1000
 
+ROUNDS = 60
+# The labelled texts are kept in shards of about so many bytes, dealt to so many tasks.
+SHARD_BYTES = 1 << 20
+SHARD_TASKS = 16
+
 _FEATURES = 1 << 18
 _BLOCK = 256
 _PLAIN = re.compile(r"[\W_]+")
@@ -102,71 +109,128 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log(expected + 0.01) + self.offset, -30, 30)))
 
 
-def toxic_features(feature: np.ndarray, around: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+def toxic_features(bad: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """Which features mark toxic tokens: nearly all their surroundings are toxic documents.
 
-    The rows are occurrences of features.  Different surroundings are counted,
-    not occurrences, so that a text copied many times counts once.  A feature
-    is taken only if chance would hardly have put so many of them on the toxic
-    side, which holds ``share`` of all tokens.
+    ``bad`` and ``clean`` count each feature's different surroundings in toxic and
+    other documents, so that a text copied many times counts once.  A feature is
+    taken only if chance would hardly have put so many of them on the toxic side,
+    which holds ``share`` of all tokens.
     """
-    n = int(feature.max()) + 1 if len(feature) else 0
-    _, first = np.unique(words.mix(around + feature.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ toxic.astype(np.uint64), return_index=True)
-    bad = np.bincount(feature[first], toxic[first], n)
-    clean = np.bincount(feature[first], minlength=n) - bad
+    n = np.count_nonzero(bad + clean)
     return (20 * clean <= bad) & (bad * -math.log(max(share, 1e-9)) > math.log(20 * max(n, 1)))
 
 
-def fit(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> ToxicityModel:
-    """Fit the chain by gradient ascent on its likelihood, then the document calibration."""
-    docs = [t.split() for t in texts]
-    names = {w: i for i, w in enumerate(dict.fromkeys(w for d in docs for w in d))}
-    token = np.array([names[w] for d in docs for w in d], np.int64)
-    size = np.array([len(d) for d in docs], np.int64)
-    doc = np.repeat(np.arange(len(docs)), size)
-    starts = np.ones(len(token), bool)
-    starts[1:] = doc[1:] != doc[:-1]
-    each = [features(w) for w in names]
-    per_word = np.array([len(f) for f in each], np.int64)
-    of_word = np.repeat(np.arange(len(each)), per_word)
-    feature = np.array([zlib.crc32(f.encode()) % _FEATURES for fs in each for f in fs], np.int64)
-    used, at = np.unique(feature, return_inverse=True)
-
-    bad = toxic[doc].astype(bool) if len(token) else np.zeros(0, bool)
-    sides = np.concatenate([[-1], token, [-1]]).astype(np.uint64)
-    around = words.mix(sides[:-2]) + sides[2:]
-    seen_at = words.ranges((np.cumsum(per_word) - per_word)[token], per_word[token])
-    marks = toxic_features(at[seen_at], np.repeat(around, per_word[token]), np.repeat(bad, per_word[token]), bad.mean() if len(bad) else 0.0)
-    y = ((np.bincount(of_word, marks[at], len(each)) > 0)[token] & bad).astype(float) if len(token) else np.zeros(0)
-
-    # Parameters: one weight per feature seen, the bias, and three transitions.
-    x = np.concatenate([np.zeros(len(used)), [-4.0, 0.0, 0.0, 0.0]])
-    m, v = np.zeros_like(x), np.zeros_like(x)
-    before = np.concatenate([[0.0], y[:-1]]) * ~starts
-    made = lambda: ToxicityModel(np.zeros(1), float(x[-4]), tuple(x[-3:].tolist()))
-    emissions = lambda: (np.bincount(of_word, x[at], len(each)) + x[-4])[token]
-    for k in range(1, rounds + 1 if len(token) else 1):
-        e = emissions()
-        p, forward, back = made().marginals(e, starts)
+class Shard:
+    """Some labelled texts as arrays, from which the chain is fitted."""
+
+    _ARRAYS = ("token", "size", "toxic", "key", "per_word", "feature")
+
+    def __init__(self, texts: list[str], toxic: np.ndarray):
+        docs = [t.split() for t in texts]
+        names = {w: i for i, w in enumerate(dict.fromkeys(w for d in docs for w in d))}
+        self.token = np.array([names[w] for d in docs for w in d], np.int32)
+        self.size, self.toxic = np.array([len(d) for d in docs], np.int64), np.asarray(toxic, np.int8)
+        self.key = np.array([zlib.crc32(w.encode()) for w in names], np.int64)  # the same for a word in every shard
+        each = [features(w) for w in names]
+        self.per_word = np.array([len(f) for f in each], np.int64)
+        self.feature = np.array([zlib.crc32(f.encode()) % _FEATURES for fs in each for f in fs], np.int32)
+
+    def packed(self) -> bytes:
+        out = io.BytesIO()
+        np.savez(out, **{name: getattr(self, name) for name in self._ARRAYS})
+        return out.getvalue()
+
+    @classmethod
+    def unpacked(cls, raw: bytes) -> Shard:
+        self = cls.__new__(cls)
+        with np.load(io.BytesIO(raw)) as arrays:
+            for name in cls._ARRAYS:
+                setattr(self, name, arrays[name])
+        return self
+
+    def _layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word of each feature, and for each token its document and whether it is the first one there."""
+        doc = np.repeat(np.arange(len(self.size)), self.size)
+        starts = np.ones(len(self.token), bool)
+        starts[1:] = doc[1:] != doc[:-1]
+        return np.repeat(np.arange(len(self.per_word)), self.per_word), doc, starts
+
+    def surroundings(self) -> np.ndarray:
+        """Different (feature, hash of the words beside it, toxic), as columns."""
+        bad = self.toxic[self._layout()[1]].astype(np.uint64)
+        word = np.concatenate([[0], 1 + self.key[self.token], [0]]).astype(np.uint64)
+        around = words.mix(word[:-2]) + word[2:]
+        n = self.per_word[self.token]
+        seen = self.feature[words.ranges((np.cumsum(self.per_word) - self.per_word)[self.token], n)]
+        return np.unique(np.stack([seen.astype(np.uint64), np.repeat(around, n), np.repeat(bad, n)]), axis=1)
+
+    def emissions(self, x: np.ndarray) -> np.ndarray:
+        of_word = self._layout()[0]
+        return (np.bincount(of_word, x[self.feature], len(self.per_word)) + x[-4])[self.token]
+
+    def gradient(self, x: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The likelihood's gradient as places in ``x`` and values.  Tokens with a marked feature in toxic documents are the toxic ones."""
+        of_word, doc, starts = self._layout()
+        if not len(self.token):
+            return np.zeros(0, np.int64), np.zeros(0)
+        y = (np.bincount(of_word, marks[self.feature], len(self.per_word)) > 0)[self.token] * self.toxic[doc].astype(float)
+        before = np.concatenate([[0.0], y[:-1]]) * ~starts
+        e = self.emissions(x)
+        p, forward, back = _model(x).marginals(e, starts)
         r = np.concatenate([[0.0], forward[:-1]]) * ~starts
         u = np.exp(np.clip(e, -30, 30)) * back
         m01, m10, m11 = np.exp(x[-3:])
         pair = np.stack([m01 * u, m10 * r, m11 * r * u])
         pair /= 1 + pair.sum(0)
         seen = np.stack([(1 - before) * y, before * (1 - y), before * y])
-        error = np.bincount(token, y - p, len(each))
-        grad = np.concatenate([np.bincount(at, error[of_word], len(used)), [(y - p).sum()], (seen - pair).sum(1)]) - 0.1 * x
+        error = np.bincount(self.token, y - p, len(self.per_word))
+        used, at = np.unique(self.feature, return_inverse=True)
+        places = np.concatenate([used, _FEATURES + np.arange(4)]).astype(np.int64)
+        return places, np.concatenate([np.bincount(at, error[of_word], len(used)), [(y - p).sum()], (seen - pair).sum(1)])
+
+    def expected(self, x: np.ndarray) -> np.ndarray:
+        """How many toxic tokens each text is expected to have."""
+        _, doc, starts = self._layout()
+        return np.bincount(doc, weighed(_model(x).marginals(self.emissions(x), starts)[0]), len(self.size))
+
+
+def _model(x: np.ndarray) -> ToxicityModel:
+    return ToxicityModel(x[:-4].astype(np.float32), float(x[-4]), tuple(x[-3:].tolist()))
+
+
+def _ascend(gradient: Callable[[np.ndarray], np.ndarray], rounds: int) -> np.ndarray:
+    """Weights of all features, the bias and three transitions, by gradient ascent from 0."""
+    x = np.concatenate([np.zeros(_FEATURES), [-4.0, 0.0, 0.0, 0.0]])
+    m, v = np.zeros_like(x), np.zeros_like(x)
+    for k in range(1, rounds + 1):
+        grad = gradient(x) - 0.1 * x
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         x = x + 0.3 * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)
-    weights = np.zeros(_FEATURES, np.float32)
-    weights[used] = x[: len(used)]
-    model = made()
-    expected = np.bincount(doc, weighed(model.marginals(emissions(), starts)[0]), len(docs)) if len(token) else np.zeros(len(docs))
+    return x
+
+
+def _calibrated(x: np.ndarray, expected: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    model = _model(x)
     model.slope, model.offset = _calibrate(np.log(expected + 0.01), toxic)
-    model.weights = weights
     return model
 
 
+def fit(texts: list[str], toxic: np.ndarray, rounds: int = ROUNDS) -> ToxicityModel:
+    """Fit the chain to a few texts in memory."""
+    shard = Shard(texts, toxic)
+    feature, _, bad = shard.surroundings().astype(np.int64)
+    counts = np.bincount(feature, bad, _FEATURES), np.bincount(feature, 1 - bad, _FEATURES)
+    marks = toxic_features(*counts, float((shard.size * shard.toxic).sum() / max(shard.size.sum(), 1)))
+
+    def gradient(x: np.ndarray) -> np.ndarray:
+        places, values = shard.gradient(x, marks)
+        return np.bincount(places, values, len(x))
+
+    x = _ascend(gradient, rounds)
+    return _calibrated(x, shard.expected(x), np.asarray(toxic, float))
+
+
 def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a one-variable logistic regression, by Newton steps."""
     if not len(x):
@@ -184,21 +248,73 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def fit_on(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> ToxicityModel:
-    """A model fitted on up to ``fit_docs`` labelled documents of each label, none of them held out."""
-    known = labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+def _each_shard(shards: DataFrame, task: Callable[[Shard], dict], schema: str) -> DataFrame:
+    """What ``task`` makes of every shard, one row or more for each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for raw in batch.column("shard"):
+                yield pa.RecordBatch.from_pydict(task(Shard.unpacked(raw.as_py())))
+
+    return shards.mapInArrow(run, schema)
+
+
+def _shards(texts: DataFrame) -> DataFrame:
+    """``texts(text, toxic)`` as stored arrays, of a few texts or one long one each."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+            for first, _, offsets in words.slices(batch.column("text"), SHARD_BYTES):
+                last = first + len(offsets) - 1
+                yield pa.RecordBatch.from_pydict({"shard": pa.array([Shard(batch.column("text")[first:last].to_pylist(), toxic[first:last]).packed()], pa.binary())})
+
+    return stored(texts.repartition(SHARD_TASKS).mapInArrow(pack, "shard binary"), "labelled-texts")
+
+
+def fit_on(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS, rounds: int = ROUNDS) -> ToxicityModel:
+    """A model fitted on up to ``fit_docs`` labelled documents of each label, none of them held out.
+
+    The texts stay with the tasks, which send back gradients.
+    """
+    spark = docs.sparkSession
+    known = labels.where("toxic in (0, 1)").where(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     texts = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
-    counts = dict(known.groupBy(F.col("toxic").cast("int")).count().collect())
-    rows = []
-    for label in (1, 0):
-        # More ids than needed, since some labelled documents may be gone.
-        ids = known.where(F.col("toxic") == label).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        ids = [r[0] for r in ids.orderBy(F.xxhash64("doc_id")).limit(fit_docs).collect()]
-        rows += [(r[0], label) for r in texts.where(F.col("doc_id").isin(ids)).dropDuplicates(["doc_id"]).orderBy("doc_id").select("text").collect()]
-    y = np.array([r[1] for r in rows], float)
-    model = fit([r[0] for r in rows], y)
+    totals = dict(known.groupBy("toxic").count().collect())
+    present = known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = [present.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs) for label in (1, 0)]
+    chosen = texts.join(F.broadcast(sample[0].union(sample[1])), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic"))
+    shards = _shards(chosen)
+
+    columns = ("feature", "around", "toxic")
+    seen = _each_shard(shards, lambda s: dict(zip(columns, s.surroundings().astype(np.int64))), "feature long, around long, toxic long").distinct()
+    counted = seen.groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")).toArrow()  # a row for each feature, 2**18 at most
+    feature, bad, both = (counted.column(c).to_numpy() for c in ("feature", "bad", "all"))
+    sizes = _each_shard(shards, lambda s: {"toxic": s.toxic.astype(np.int64), "n": s.size}, "toxic long, n long").agg(F.sum(F.col("toxic") * F.col("n")), F.sum("n")).first()
+    marks = toxic_features(np.bincount(feature, bad, _FEATURES), np.bincount(feature, both - bad, _FEATURES), (sizes[0] or 0) / (sizes[1] or 1))
+
+    def gradient(x: np.ndarray) -> np.ndarray:
+        sent = spark.sparkContext.broadcast((x, marks))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(sent.value[0]))
+            for batch in batches:
+                for raw in batch.column("shard"):
+                    places, values = Shard.unpacked(raw.as_py()).gradient(*sent.value)
+                    total[places] += values
+            yield pa.RecordBatch.from_pydict({"place": np.flatnonzero(total).astype(np.int32), "value": total[total != 0]})
+
+        got = shards.mapInArrow(run, "place int, value double").toArrow()  # at most 2**18 rows from each task
+        sent.destroy()
+        return np.bincount(got.column("place").to_numpy(), got.column("value").to_numpy(), len(x))
+
+    x = _ascend(gradient, rounds)
+    sent = spark.sparkContext.broadcast(x)
+    each = _each_shard(shards, lambda s: {"expected": s.expected(sent.value), "toxic": s.toxic.astype(float)}, "expected double, toxic double").toArrow()
+    expected, y = (each.column(c).to_numpy() for c in ("expected", "toxic"))
+    model = _calibrated(x, expected, y)
     # The sample holds toxic documents more often than the corpus does.
-    model.offset += math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)) - math.log((y.sum() + 1) / (len(y) - y.sum() + 1))
+    model.offset += math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)) - math.log((y.sum() + 1) / (len(y) - y.sum() + 1))
     return model
 
 
