@@ -199,7 +199,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.withColumn("own", F.xxhash64("text"))  # tells rows with the same doc_id apart
     known = docs.where("doc_id is not null")
     hits = known.select("doc_id", "text").mapInArrow(probes, _DEALT).groupBy("part").applyInArrow(_anchors, "doc_id long, anchor long")
-    around = known.join(hits.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "doc_id")
+    anchors = stored(hits.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "anchors")  # frees the dealt hashes
+    around = known.join(anchors, "doc_id")
     runs = around.mapInArrow(passages, "part int, anchor long, doc_id long, own long, start long, hashes binary")
     later = runs.groupBy("part").applyInArrow(lambda table: _repeated(table, window), "doc_id long, own long, from long, to long")
     later = stored(later.groupBy("doc_id", "own").agg(F.collect_list(F.struct("from", "to")).alias("repeated")), "repeats")
