@@ -1,28 +1,16 @@
 """Scans of landed daily bar lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import nan_to_null
 
-# Column layout of a landed daily bar CSV file, in header order.
-CSV_LAYOUT = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("window_start", T.LongType()),
-        T.StructField("transactions", T.LongType()),
-    ]
-)
-
 NEEDED = schemas.names(schemas.RAW_BARS)
 
 
@@ -38,31 +26,31 @@ def _needed(df: DataFrame, keep_source: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def scan_day_bars_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    skip_corrupt: bool = False,
-    layout: T.StructType = CSV_LAYOUT,
-    keep_source: bool = False,
-) -> DataFrame:
-    """Read daily bar CSV files with headers, gzipped or plain, as one table.
+def _check_columns(reader: Callable[[], DataFrameReader], path: str, need: Sequence[str], skip_corrupt: bool) -> None:
+    """Fail unless every file has the needed columns with their declared types.
 
-    Headers are checked against ``layout`` (``enforceSchema`` off), so a file
-    whose columns are missing or moved fails instead of being read by
-    position.  With ``skip_corrupt`` such files, and files that cannot be
-    decompressed, give no rows.  A NaN close becomes NULL.
+    Only the files' footers are read, several at a time.
     """
-    reader = (
-        spark.read.schema(layout)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreCorruptFiles", skip_corrupt)
-    )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    if keep_source:
-        df = df.withColumn("source_key", F.col("_metadata.file_path"))
-    return _needed(df, keep_source)
+    wanted = {f.name: f.dataType for f in schemas.DAY_BARS.fields}
+
+    def problem(file: str) -> str | None:
+        try:
+            found = {f.name: f.dataType for f in reader().parquet(file).schema.fields}
+        except AnalysisException:
+            if skip_corrupt:
+                return None
+            raise
+        missing = [c for c in need if c not in found]
+        wrong = [c for c in need if c in found and found[c] != wanted[c]]
+        if missing:
+            return f"{file} lacks columns {missing}"
+        return f"{file} has unexpected types for {wrong}" if wrong else None
+
+    files = [unquote(f) for f in reader().schema(schemas.DAY_BARS).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        problems = [p for p in pool.map(problem, files) if p]
+    if problems:
+        raise ValueError("; ".join(problems[:5]))
 
 
 def scan_day_bars_table(
@@ -70,17 +58,9 @@ def scan_day_bars_table(
 ) -> DataFrame:
     """Read a landed bar table stored as Parquet, matching columns by name.
 
-    The needed columns must be present in the files' schema with their
-    declared types; otherwise the job fails rather than reading NULLs.
+    The needed columns must be present in every file with their declared
+    types; otherwise the job fails rather than reading NULLs.
     """
-    reader = spark.read.option("ignoreCorruptFiles", skip_corrupt)
-    found = {f.name: f.dataType for f in reader.parquet(path).schema.fields}
-    wanted = {f.name: f.dataType for f in schemas.DAY_BARS.fields}
-    need = NEEDED + (["source_key"] if keep_source else [])
-    missing = [c for c in need if c not in found]
-    if missing:
-        raise ValueError(f"bar files at {path} lack columns {missing}")
-    wrong = [c for c in need if found[c] != wanted[c]]
-    if wrong:
-        raise ValueError(f"bar files at {path} have unexpected types for {wrong}")
-    return _needed(reader.schema(schemas.DAY_BARS).parquet(path), keep_source)
+    reader = lambda: spark.read.option("ignoreCorruptFiles", skip_corrupt)
+    _check_columns(reader, path, NEEDED + (["source_key"] if keep_source else []), skip_corrupt)
+    return _needed(reader().schema(schemas.DAY_BARS).parquet(path), keep_source)
