@@ -5,10 +5,12 @@ only a handful of rows reach the driver.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import file_date, label_expire_itm
 from .filters import outcome_known, prices_positive
 
 # Relative accuracy parameter of approximate quantiles: rank error <= n / 10000.
@@ -188,3 +190,45 @@ def preview(df: DataFrame, cols: Sequence[str] | None = None, n: int = 10, order
     if order_by:
         out = out.orderBy(*order_by)
     return out.limit(n)
+
+
+def reconcile_days(listed: DataFrame, loads: DataFrame, bars: DataFrame, closes: DataFrame) -> DataFrame:
+    """Every trade day that any source knows, with what each of them has for it.
+
+    ``listed`` are files with key and size, ``loads`` the load log, ``bars`` the
+    landed lines and ``closes`` those of the underlyings.  A day with bars but no
+    file, or with several loads, then stands out.  Files and bars whose key names
+    no day share a row without one.
+    """
+    day = lambda key: file_date(key).alias("trade_day")
+    filled = F.coalesce(F.col("size_bytes") > 0, F.lit(False))
+    # Bars are counted for each file first, so its key is read once.
+    per_file = bars.groupBy("source_key").agg(F.count("*").alias("n_bars"))
+    dated_loads = loads.where("file_date is not null").groupBy(F.col("file_date").alias("trade_day"))
+    counts = [
+        listed.select(day("key"), filled.cast("long").alias("n_files"), (~filled).cast("long").alias("n_empty_files")),
+        dated_loads.agg(F.count_distinct("run_id").alias("n_loads")),
+        per_file.select(day("source_key"), "n_bars"),
+        closes.groupBy(F.col("trade_date").alias("trade_day")).agg(F.count_distinct("underlying_root").alias("n_closes")),
+    ]
+    names = ("n_files", "n_empty_files", "n_loads", "n_bars", "n_closes")
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return together.groupBy("trade_day").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+
+
+def split_exposure(labelled: DataFrame, unadjusted: DataFrame) -> DataFrame:
+    """For each underlying, how many labels hinge on split adjustment.
+
+    Closes are adjusted for splits, strikes are not.  ``unadjusted`` closes stand
+    in for those at expiry: ``n_checked`` rows have one, ``n_differs`` of them
+    another close, and ``n_changed`` another label.
+    """
+    other = unadjusted.select("underlying_root", F.col("trade_date").alias("expiration_date"), F.col("underlying_close").alias("_other"))
+    rows = labelled.join(other, ["underlying_root", "expiration_date"], "left")
+    changed = label_expire_itm("option_is_call", "_other", "strike_price") != F.col("label_expire_itm")
+    return rows.groupBy("underlying_root").agg(
+        F.count("*").alias("n_rows"),
+        F.count("_other").alias("n_checked"),
+        F.count_if(F.col("_other") != F.col("underlying_close_at_expiry")).alias("n_differs"),
+        F.count_if(F.col("_other").isNotNull() & changed).alias("n_changed"),
+    )

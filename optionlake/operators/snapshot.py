@@ -1,5 +1,7 @@
 """Cleaning of flattened option-chain snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +32,19 @@ def add_option_type(df: DataFrame) -> DataFrame:
     return df.withColumn("option_type", option_type("option_type_raw", "contract_symbol"))
 
 
-def clean_snapshot(raw: DataFrame, prev_close: DataFrame) -> DataFrame:
+def clean_snapshot(raw: DataFrame, prev_close: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flattened raw snapshot rows → typed, filled rows: numbers read from
     text, a missing underlying price taken from the previous close, counts
     filled with 0, and the type read from the symbol when the feed omits it.
 
     The previous-close side is unique on ``ticker``, so the join never adds or
-    drops a row.
+    drops a row.  ``keep`` names further columns to carry along.
     """
     from .joins import backfill_underlying_price
 
     typed = add_option_type(coerce_numeric(raw))
     filled = fill_counts(backfill_underlying_price(typed, prev_close))
-    return filled.select(*SNAPSHOT_COLUMNS)
+    return filled.select(*SNAPSHOT_COLUMNS, *keep)
 
 
 SNAPSHOT_COLUMNS = (

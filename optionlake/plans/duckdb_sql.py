@@ -415,6 +415,45 @@ WHERE file_date IS NOT NULL AND size_bytes > 0
 GROUP BY file_date
 """
 
+# Trade days in any of four sources, with what each has for them.
+_BAR_KEY_DATE_SQL = FILE_DATE_SQL.replace("landing_objects", "(SELECT DISTINCT source_key AS key FROM day_bars)")
+RECONCILE_TRADE_DAYS_SQL = f"""
+SELECT trade_day, CAST(sum(f) AS BIGINT) AS n_files, CAST(sum(e) AS BIGINT) AS n_empty_files, CAST(sum(l) AS BIGINT) AS n_loads,
+       CAST(sum(b) AS BIGINT) AS n_bars, CAST(sum(c) AS BIGINT) AS n_closes
+FROM (
+  SELECT d.file_date AS trade_day, CASE WHEN size_bytes > 0 THEN 1 ELSE 0 END AS f, CASE WHEN size_bytes > 0 THEN 0 ELSE 1 END AS e, 0 AS l, 0 AS b, 0 AS c
+  FROM landing_objects o JOIN (SELECT DISTINCT key, file_date FROM ({FILE_DATE_SQL})) d ON d.key IS NOT DISTINCT FROM o.key
+  UNION ALL SELECT file_date, 0, 0, count(DISTINCT run_id), 0, 0 FROM loaded_days WHERE file_date IS NOT NULL GROUP BY file_date
+  UNION ALL SELECT d.file_date, 0, 0, 0, count(*), 0
+  FROM day_bars JOIN ({_BAR_KEY_DATE_SQL}) d ON d.key IS NOT DISTINCT FROM source_key GROUP BY d.file_date
+  UNION ALL SELECT trade_date, 0, 0, 0, 0, count(*) FROM ({UNDERLYING_CLOSES_SQL}) GROUP BY trade_date
+)
+GROUP BY trade_day
+"""
+
+# Labels of each underlying set against its unadjusted closes.
+_UNADJUSTED_CLOSES_SQL = UNDERLYING_CLOSES_SQL.replace("WHERE adjusted AND", "WHERE NOT adjusted AND")
+LABEL_SPLIT_EXPOSURE_SQL = f"""
+SELECT l.underlying_root, count(*) AS n_rows, count(u.underlying_close) AS n_checked,
+       count(*) FILTER (u.underlying_close <> l.underlying_close_at_expiry) AS n_differs,
+       count(*) FILTER (u.underlying_close IS NOT NULL AND label_expire_itm <>
+         CASE WHEN option_is_call = 1 AND u.underlying_close > strike_price THEN 1
+              WHEN option_is_call = 0 AND u.underlying_close < strike_price THEN 1 ELSE 0 END) AS n_changed
+FROM ({LABELLED_SQL}) l LEFT JOIN ({_UNADJUSTED_CLOSES_SQL}) u
+  ON u.underlying_root = l.underlying_root AND u.trade_date = l.expiration_date
+GROUP BY l.underlying_root
+"""
+
+# What arrived of each feed for each underlying.
+RESPONSE_ARRIVALS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{feed}' AS feed, root, count(*) AS n_responses, count(*) FILTER (results IS NULL OR len(results) = 0) AS n_empty,
+       CAST(coalesce(sum(len(list_filter(results, lambda x: x IS NOT NULL))), 0) AS BIGINT) AS n_items
+FROM {feed} GROUP BY root
+"""
+    for feed in ("underlying_aggs", "prev_closes", "chain_snapshots")
+)
+
 
 # --- Model preparation and the signed-moneyness baseline -------------------------
 

@@ -22,6 +22,7 @@ from ..operators import filters, joins, snapshot as snap_ops
 from ..session import new_run_dir
 from ..sources import stages
 from ..sources.bars import scan_day_bars_table
+from ..sources.closes import latest_closes, session_candidates
 from ..sources.closes import scan_prev_close as scan_prev_close_fn
 from ..sources.landing import table_path
 from ..sources.manifest import scan_file_manifest as scan_file_manifest_fn
@@ -295,6 +296,20 @@ def reconcile_landing(spark: SparkSession, folder: str) -> DataFrame:
     return listing.orderBy("position").select("column", "data_type", F.lit(n).cast("long").alias("n_rows"))
 
 
+def reconcile_trade_days(spark: SparkSession, folder: str) -> DataFrame:
+    """File listing, load log, bars and sessions side by side, day by day."""
+    land = Landing(spark, folder)
+    bars = land.table("day_bars").select("source_key")
+    return quality.reconcile_days(land.table("landing_objects"), land.table("loaded_days"), bars, land.all_closes())
+
+
+def label_split_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that would change with unadjusted closes, for each underlying."""
+    land = Landing(spark, folder)
+    unadjusted = latest_closes(session_candidates(land.table("underlying_aggs"), adjusted=False))
+    return quality.split_exposure(land.labelled(), unadjusted)
+
+
 # --- Analytics ---------------------------------------------------------------------
 
 

@@ -9,6 +9,7 @@ goes under one fresh folder.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ from ..ml.split import (
     split_summary,
     with_split,
 )
+from ..operators.joins import add_moneyness, add_time_to_expiry
+from ..operators.snapshot import clean_snapshot
 from ..session import new_run_dir
+from ..sources.closes import scan_prev_close
+from ..sources.snapshot import scan_option_snapshot
 from ..sources.stages import scan_stage
 from .flow import Landing, require_rows, run_flow
 
@@ -220,3 +225,42 @@ def score(spark: SparkSession, folder: str, run: TrainRun | None = None) -> Data
     model = ExpiryModel.load(spark, run.model_path)
     test = spark.read.parquet(run.test_path)
     return model.score(test).select("trade_date", "label", "probability", "prediction")
+
+
+def listed_contract_features(snapshot: DataFrame) -> DataFrame:
+    """The model's features of listed contracts, from a cleaned snapshot with its ``snapshot_at``.
+
+    The snapshot's day stands for the trade date, the underlying's price for its
+    close, and the middle of bid and ask for the option's close.
+    """
+    text = F.col("expiration_date")
+    expiry = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    rows = snapshot.withColumns(
+        {
+            "snapshot_date": F.to_date("snapshot_at"),
+            "expiration_date": expiry,
+            "option_is_call": F.when(F.col("option_type") == "call", 1).when(F.col("option_type") == "put", 0),
+            "underlying_close": F.col("underlying_price"),
+            "option_close": (F.col("last_quote_bid") + F.col("last_quote_ask")) / 2,
+        }
+    )
+    return add_moneyness(add_time_to_expiry(rows.withColumn("trade_date", F.col("snapshot_date"))))
+
+
+def score_contracts(contracts: DataFrame, model: ExpiryModel) -> DataFrame:
+    """Add probability and prediction; both are NULL where a feature is missing or the contract has expired."""
+    usable = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in schemas.MODEL_FEATURES]) & (F.col("days_to_expiry") >= 0)
+    vector = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in schemas.MODEL_FEATURES])
+    scored = model.score(contracts.withColumns({"features": vector, "_usable": usable}))
+    return scored.withColumns({c: F.when(F.col("_usable"), F.col(c)) for c in ("probability", "prediction")}).drop("features", "_usable")
+
+
+def score_listed_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed contract's chance of expiring in the money, by the saved model."""
+    land = Landing(spark, folder)
+    raw = scan_option_snapshot(land.table("chain_snapshots"), keep=["snapshot_at"])
+    snapshot = clean_snapshot(raw, scan_prev_close(land.table("prev_closes")), keep=["snapshot_at"])
+    model = ExpiryModel.load(spark, train_model(spark, folder).model_path)
+    return score_contracts(listed_contract_features(snapshot), model).select(
+        "ticker", "contract_symbol", "snapshot_date", "expiration_date", "option_is_call", "days_to_expiry", "moneyness", "option_close", "probability", "prediction"
+    )

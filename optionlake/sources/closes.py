@@ -13,11 +13,11 @@ def _latest_first(*extra):
     return F.struct(F.col("fetched_at"), F.col("request_id"), *extra)
 
 
-def session_candidates(aggs: DataFrame) -> DataFrame:
-    """Every usable (root, session day, close) of adjusted, OK responses,
-    with the response's fetch time and id."""
+def session_candidates(aggs: DataFrame, adjusted: bool = True) -> DataFrame:
+    """Every usable (root, session day, close) of OK responses, with the
+    response's fetch time and id; split-adjusted or unadjusted ones."""
     return (
-        aggs.where(F.col("adjusted") & (F.col("status") == "OK"))
+        aggs.where((F.col("adjusted") == adjusted) & (F.col("status") == "OK"))
         .select("root", "fetched_at", "request_id", F.explode("results").alias("r"))
         .where(F.col("r.t").isNotNull() & F.col("r.c").isNotNull() & ~F.isnan("r.c"))
         .select(

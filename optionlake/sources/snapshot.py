@@ -1,5 +1,7 @@
 """Flattening of landed option-chain snapshot pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ SNAPSHOT_FIELDS = (
 )
 
 
-def scan_option_snapshot(pages: DataFrame) -> DataFrame:
+def scan_option_snapshot(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One raw row per non-NULL listed contract of every page; numbers stay
     text.  ``ticker`` is the page's underlying.  A missing ``details`` or
-    ``last_quote`` gives NULL columns; NULL or empty pages give no rows."""
-    items = pages.select(F.col("root").alias("ticker"), F.explode("results").alias("item"))
+    ``last_quote`` gives NULL columns; NULL or empty pages give no rows.
+    ``keep`` names further page columns to carry along."""
+    items = pages.select(F.col("root").alias("ticker"), *keep, F.explode("results").alias("item"))
     return items.where(F.col("item").isNotNull()).select(
-        "ticker", *[F.col(f"item.{path}").alias(name) for name, path in SNAPSHOT_FIELDS]
+        "ticker", *keep, *[F.col(f"item.{path}").alias(name) for name, path in SNAPSHOT_FIELDS]
     )

@@ -65,6 +65,8 @@ CASES = [
     (jobs.snapshot_spread_by_root, sql.SNAPSHOT_SPREAD_BY_ROOT_SQL),
     (jobs.scan_file_manifest, sql.FILE_MANIFEST_SQL),
     (jobs.pending_files, sql.PENDING_FILES_SQL),
+    (jobs.reconcile_trade_days, sql.RECONCILE_TRADE_DAYS_SQL),
+    (jobs.label_split_exposure, sql.LABEL_SPLIT_EXPOSURE_SQL),
     (jobs.export_training_set, sql.LABELLED_SQL),
     (jobs.union_parts, sql.LABELLED_SQL),
     (model_jobs.assemble_features, sql.MODEL_FEATURES_SQL),

@@ -193,3 +193,29 @@ def test_fit_learns_and_reloaded_model_scores_the_same(spark, scratch):
     want = 1 / (1 + np.exp(-network.forward(params, sizes, x)))
     got = [r["probability"] for r in score_scaled(valid, sizes, params).collect()]
     assert got == pytest.approx(want.tolist(), abs=1e-9)
+
+
+def test_listed_contracts_are_scored_where_complete(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from optionlake.ml import network
+    from optionlake.ml.classifier import ExpiryModel
+    from optionlake.ml.scaler import Scaler
+    from optionlake.plans.model_jobs import listed_contract_features, score_contracts
+
+    schema = "contract_symbol string, expiration_date string, option_type string, strike_price double, underlying_price double, last_quote_bid double, last_quote_ask double, volume long, snapshot_at timestamp"
+    at = dt.datetime(2025, 6, 2, 15, tzinfo=dt.timezone.utc)
+    whole = ("2025-06-12", "call", 100.0, 110.0, 9.0, 11.0, 5)
+    change = {"same": {}, "text": {0: "2025-6-12"}, "late": {0: "2025-06-01"}, "type": {1: None}, "strike": {2: 0.0}, "price": {3: None}, "bid": {4: None}}
+    rows = [("whole", *whole, at)] + [(name, *[new.get(i, v) for i, v in enumerate(whole)], at) for name, new in change.items()]
+    sizes = network.layer_sizes(7, (3,))
+    model = ExpiryModel(Scaler([0.0] * 7, [1.0] * 7), sizes, np.linspace(-0.01, 0.01, network.n_params(sizes)))
+    got = {r.contract_symbol: r for r in score_contracts(listed_contract_features(spark.createDataFrame(rows, schema)), model).collect()}
+    x = np.array([[1, 100.0, 110.0, 10 / 365, 0.1, 5, 10.0]])
+    want = 1 / (1 + np.exp(-network.forward(model.params, sizes, x)[0]))
+    assert abs(got["whole"].probability - want) < 1e-12 and got["whole"].prediction == int(want >= 0.5)
+    assert got["same"].probability == got["whole"].probability
+    assert all(got[n].probability is None and got[n].prediction is None for n in change if n != "same")
+    assert got["late"].days_to_expiry == -1 and got["text"].expiration_date is None
