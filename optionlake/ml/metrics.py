@@ -89,14 +89,15 @@ def _f1(p, r):
     return F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
 
 
-def classification_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def classification_report(scored: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support for classes 0 and 1, accuracy, and
     the macro and support-weighted averages; a zero denominator gives 0 and
     values are rounded half-up to 3 places.  One aggregation of the four
-    confusion counts; the five rows are derived from that one row."""
+    confusion counts; the five rows are derived from that one row.  ``by`` gives
+    each group its own five."""
     y = F.col(label)
     yhat = F.col(prediction)
-    c = scored.agg(
+    c = scored.groupBy(*by).agg(
         F.count_if((y == 1) & (yhat == 1)).alias("tp"),
         F.count_if((y == 0) & (yhat == 1)).alias("fp"),
         F.count_if((y == 1) & (yhat == 0)).alias("fn"),
@@ -134,4 +135,4 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
             n,
         ),
     )
-    return c.select(F.inline(rows))
+    return c.select(*by, F.inline(rows))
