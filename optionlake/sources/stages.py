@@ -104,4 +104,8 @@ def write_snapshot_csv(df: DataFrame, path: str) -> str:
 
 
 def read_snapshot_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, **SNAPSHOT_TEXTS).csv(path)
+    """Read what :func:`write_snapshot_csv` wrote; NULL and empty text stay apart."""
+    empty = "\ue000empty"  # stands for an empty text while reading, which Spark would else make NULL
+    rows = spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, emptyValue=empty, **SNAPSHOT_TEXTS).csv(path)
+    texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == empty, "").otherwise(F.col(c)) for c in texts})
