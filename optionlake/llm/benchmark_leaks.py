@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionlake.llm import words
+from optionlake.llm.shared import stored
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
@@ -53,9 +54,13 @@ def overlap(part: set, whole: list[str]) -> float:
 
 
 class ItemIndex:
-    """Impacts of terms on items, each item's scaled to a total of one."""
+    """Impacts of terms on items, each item's scaled to a total of one.
 
-    def __init__(self, items: list[tuple[object, str, str]]):
+    ``df`` gives the number of items that hold a term, out of ``n_items`` with
+    ``mean_words`` words each; those may be more than the ``items`` indexed here.
+    """
+
+    def __init__(self, items: list[tuple[object, str, str]], df: dict[str, int], n_items: int, mean_words: float):
         self.ids = [i for i, _, _ in items]
         self.parts = [(shingles(normal(q)), shingles(normal(a))) for _, q, a in items]
         docs = [normal(f"{q} {a}") for _, q, a in items]
@@ -63,10 +68,9 @@ class ItemIndex:
         count = np.zeros((len(self.terms) + 1, len(docs)), np.float32)
         for k, d in enumerate(docs):
             np.add.at(count[:, k], [self.terms[t] for t in d], 1)
-        df = (count > 0).sum(1)
-        idf = np.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
-        size = np.maximum(count.sum(0), 1)
-        impact = idf[:, None] * count * (K1 + 1) / (count + K1 * (1 - B + B * size / size.mean()))
+        held = np.array([*(df[t] for t in self.terms), 0])
+        idf = np.log(1 + (n_items - held + 0.5) / (held + 0.5))
+        impact = idf[:, None] * count * (K1 + 1) / (count + K1 * (1 - B + B * count.sum(0) / mean_words))
         self.impact = (impact / np.maximum(impact.sum(0), 1e-9)).astype(np.float32)
         self.block_max = np.maximum.reduceat(self.impact, np.arange(0, len(docs), BLOCK_ITEMS), axis=1)
         self.longest = max(len(d) for d in docs)
@@ -147,26 +151,45 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer_overlap.  Repeated documents are reported each.
     """
     spark = docs.sparkSession
-    split = {"question", "answer"} <= set(benchmark.columns)
-    items = benchmark.select("item_id", *(["question", "answer"] if split else ["text"])).distinct()
+    items = stored(_parts(benchmark), "items")
     kind = items.schema["item_id"].dataType
     schema = f"doc_id long, item_id {kind.simpleString()}, score double, question_overlap double, answer_overlap double"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    passes = max(1, -(-items.count() // INDEX_ITEMS))
+    n_items, mean_words = items.agg(F.count(F.lit(1)), F.avg("n_words")).first()
+    passes = -(-n_items // INDEX_ITEMS)
+    # Word rarity and mean length are those of all items, however many passes they take.
+    terms = items.select(F.explode("terms").alias("term"), (F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(max(1, passes)))).alias("pass"))
+    held = stored(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.collect_set("pass").alias("passes")), "terms")
     out = spark.createDataFrame([], schema)
     for k in range(passes):
-        part = []
-        for item_id, *texts in items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == k).collect():
-            if not split:
-                sentences = _SENTENCE.split((texts[0] or "").strip())
-                texts = [" ".join(sentences[:-1]), sentences[-1]]
-            if normal(" ".join(t or "" for t in texts)):
-                part.append((item_id, *(t or "" for t in texts)))
+        part = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(passes)) == k).select("item_id", "question", "answer").collect()
         if part:
-            out = out.union(_find(rows, ItemIndex(part), _arrow(kind), schema))
+            df = dict(held.where(F.array_contains("passes", F.lit(k).cast("long"))).select("term", "n").collect())
+            out = out.union(_find(rows, ItemIndex([tuple(r) for r in part], df, n_items, mean_words), _arrow(kind), schema))
     return out
 
 
+def _parts(benchmark: DataFrame) -> DataFrame:
+    """Distinct items with words: item_id, question, answer, n_words and their distinct terms."""
+    split = {"question", "answer"} <= set(benchmark.columns)
+    texts = ["question", "answer"] if split else ["text"]
+    items = benchmark.select("item_id", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in texts]).distinct()
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = list(zip(*(batch.column(c).to_pylist() for c in texts)))
+            if not split:
+                sentences = [_SENTENCE.split(t.strip()) for (t,) in both]
+                both = [(" ".join(s[:-1]), s[-1]) for s in sentences]
+            ws = [normal(f"{q} {a}") for q, a in both]
+            columns = [batch.column("item_id"), *(pa.array([b[i] for b in both], pa.string()) for i in (0, 1))]
+            columns += [pa.array([len(w) for w in ws], pa.int32()), pa.array([list(dict.fromkeys(w)) for w in ws], pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "question", "answer", "n_words", "terms"])
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    return items.mapInArrow(prepare, f"item_id {kind}, question string, answer string, n_words int, terms array<string>").where("n_words > 0")
+
+
 def _arrow(kind) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 

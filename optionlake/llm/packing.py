@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,7 @@ from optionlake.llm.shared import stored
 from optionlake.llm.tokens import encoder, tokenizer_path
 
 LENGTH = 2048
-# Pieces packed together by one task.  Each such group ends with about one
-# sequence that is not full, so larger groups gain next to nothing.
+# Pieces packed together by one task.
 GROUP_PIECES = 20_000
 
 
@@ -59,31 +59,42 @@ def improve(bins: list[list[int]], sizes: np.ndarray, length: int) -> list[list[
     home = np.repeat(open_bins, [len(bins[b]) for b in open_bins.tolist()])
     size = sizes[items].astype(np.int64)
 
+    def outgoing(b: int) -> tuple[np.ndarray, list[tuple[int, ...]]]:
+        """Every size that one or two documents of bin b add up to, and the sizes it is made of."""
+        own, n = np.unique(size[home == b], return_counts=True)
+        first, second = np.triu_indices(len(own))
+        both = (first != second) | (n[first] > 1)
+        pairs = np.stack([own[first[both]], own[second[both]]], axis=1)
+        made_of = [(s,) for s in own.tolist()] + [tuple(p) for p in pairs.tolist()]
+        return np.concatenate([own, pairs.sum(1)]), made_of
+
     def step(b: int) -> bool:
-        """One move or exchange that takes most out of bin b for a bin at least as full."""
-        mine = np.flatnonzero(home == b)
+        """The move or exchange that takes most out of bin b for a bin at least as full."""
         room = np.where((fill >= fill[b]) & (np.arange(len(fill)) != b) & (fill < length), length - fill, 0)
-        singles = [(int(size[k]), [int(k)]) for k in mine]
-        pairs = [(int(size[j] + size[k]), [int(j), int(k)]) for n, j in enumerate(mine[:8]) for k in mine[n + 1 : 8]]
-        best = (0, None, None, None)
-        for out, which in singles + pairs:
-            fits = np.where(room >= out, room, length + 1)
-            t = int(fits.argmin())
-            if fits[t] <= length and out > best[0]:
-                best = (out, which, None, t)
-            gain = out - size
-            gain[(gain <= 0) | (gain > room[home])] = 0
-            k = int(gain.argmax())
-            if gain[k] > best[0]:
-                best = (int(gain[k]), which, k, int(home[k]))
-        out, which, back, t = best
-        if which is None:
-            return False
-        home[which] = t
-        if back is not None:
-            home[back] = b
-        fill[t] += out
-        fill[b] -= out
+        outs, made_of = outgoing(b)
+        moved = np.where(outs <= room.max(), outs, 0)
+        # An exchange takes back a document of some size; what counts is the most room beside one.
+        beside = np.zeros(length + 1, np.int64)
+        np.maximum.at(beside, size, room[home])
+        back = np.flatnonzero(beside)
+        gain = outs[:, None] - back
+        gain[(gain <= 0) | (gain > beside[back])] = 0
+        best = int(gain.max(initial=0))
+        if best > moved.max():
+            which, k = np.unravel_index(int(gain.argmax()), gain.shape)
+            returned = int(np.flatnonzero((size == back[k]) & (room[home] == beside[back[k]]))[0])
+            t = int(home[returned])
+        else:
+            which, best, returned = int(moved.argmax()), int(moved.max()), None
+            if not best:
+                return False
+            t = int(np.where(room >= best, room, length + 1).argmin())
+        for s in made_of[which]:
+            home[np.flatnonzero((home == b) & (size == s))[0]] = t
+        if returned is not None:
+            home[returned] = b
+        fill[t] += best
+        fill[b] -= best
         return True
 
     for b in open_bins[np.argsort(fill[open_bins], kind="stable")].tolist():
@@ -125,11 +136,31 @@ def pack(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GROUP_PIEC
     """Place rows by their ``length`` column into sequences: adds sequence_id and offset.
 
     Rows are dealt at random to groups of about ``group_pieces``, so no key can
-    make a group large.  All columns of ``pieces`` are kept.  Lengths must lie
-    between 1 and ``length``.
+    make a group large.  The sequences that a group could not fill are taken
+    apart and packed again with those of all other groups, until they fit one
+    group or no longer get fewer by half.  All columns of ``pieces`` are kept,
+    but for earlier ones named sequence_id or offset, which are replaced.
+    Repeated rows are packed each.  Lengths must lie between 1 and ``length``.
     """
-    pieces = stored(pieces, "pieces")
-    groups = max(1, round(pieces.count() / group_pieces))
+    rows = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    names, n, done = rows.columns, rows.count(), []
+    while True:
+        groups = max(1, round(n / group_pieces))
+        placed = _pack_groups(rows, length, groups, first_id=len(done) << 56)
+        if groups == 1:
+            break
+        placed = stored(placed, "sequences")
+        left = placed.where("not _full")
+        n, before = left.count(), n
+        if 2 * n > before:
+            break
+        done.append(placed.where("_full"))
+        rows = left.select(*names)
+    return reduce(DataFrame.unionByName, [*done, placed]).drop("_full")
+
+
+def _pack_groups(pieces: DataFrame, length: int, groups: int, first_id: int) -> DataFrame:
+    """``pieces`` packed in ``groups`` random groups, with sequence_id, offset and whether the sequence is full."""
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sizes = rows["length"].to_numpy(np.int64)
@@ -139,11 +170,13 @@ def pack(pieces: DataFrame, length: int = LENGTH, group_pieces: int = GROUP_PIEC
         ends = np.cumsum(sizes[order])
         firsts = np.cumsum(counts) - counts
         begin = ends - sizes[order]
+        full = np.add.reduceat(sizes[order], firsts) == length
         rows = rows.iloc[order].drop(columns="_group")
-        return rows.assign(sequence_id=(int(key[0]) << 32) + np.repeat(np.arange(len(bins)), counts), offset=begin - np.repeat(begin[firsts], counts))
+        number = first_id + (int(key[0]) << 24) + np.repeat(np.arange(len(bins)), counts)
+        return rows.assign(sequence_id=number, offset=begin - np.repeat(begin[firsts], counts), _full=np.repeat(full, counts))
 
     dealt = pieces.withColumn("_group", F.floor(F.rand(seed=1) * groups))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long, _full boolean"
     return dealt.groupBy("_group").applyInPandas(place, schema)
 
 

@@ -95,6 +95,26 @@ def test_local_search_empties_bins():
     assert len(packing.improve([[0], [1], [2], [3]], sizes, 10)) == 2
 
 
+def test_exchanges_look_at_every_pair():
+    # Only the last two documents of the first bin fill the gap beside the 60.
+    sizes = np.array([1, 1, 1, 1, 1, 1, 1, 1, 1, 17, 23, 60, 9])
+    bins = packing.improve([list(range(11)), [11], [12]], sizes, 100)
+    assert sorted(i for b in bins for i in b) == list(range(13))
+    assert sorted(int(sizes[b].sum()) for b in bins) == [18, 100]
+
+
+def test_groups_share_what_they_could_not_fill(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.randint(1, 60), "kept", -1) for i in range(4000)]
+    pieces = spark.createDataFrame(rows, "id long, length long, note string, offset long")
+    got = packing.pack(pieces, length=100, group_pieces=200).toPandas()
+    assert sorted(zip(got["id"], got["length"])) == [(i, n) for i, n, *_ in rows] and set(got["note"]) == {"kept"}
+    for _, sequence in got.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum().tolist()[:-1]]
+        assert sequence["length"].sum() <= 100
+    assert got["sequence_id"].nunique() == -(-got["length"].sum() // 100)
+
+
 def brute_fingerprint(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     ws = re.findall(r"[^\x20\x09-\x0D]+", lower)
@@ -218,6 +238,34 @@ def test_short_texts_inside_an_article_stay():
             assert html_text.main_text(html).split("\n\n")[:18] == [long, *short, long]
 
 
+def test_end_tags_may_be_left_out_of_dropped_elements():
+    long = "word" * 100
+    for dropped in ('<ul><li class="share">tweet<li>one</ul>', '<ul><li>one<li class="share">tweet</ul>', '<table><tr><td class="ad">buy<td>one</table>', '<div>one<span class="ad">buy</div>'):
+        assert html_text.main_text(f"<article><p>{long}</p>{dropped}<p>{long}</article>") == f"{long}\n\none\n\n{long}"
+
+
+def test_short_texts_stay_on_pages_without_an_article():
+    long = "word" * 100
+    inner = "".join(f"<div>{t}</div>" for t in (long, "No.", long, "Maybe.", "", long, "Yes.", "So.", "Well."))
+    page = f"<body><div>{inner}</div><div>a</div><div>b</div></body>"
+    assert html_text.main_text(page).split("\n\n") == [long, "No.", long, "Maybe.", long, "Yes.", "So.", "Well."]
+
+
+def test_leaks_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 8))) for _ in range(400)]
+    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    items = [(i, f"{prose(12)}? {prose(6)}.") for i in range(120)]
+    # Some documents hold an item whole, some only most of its words.
+    texts = [f"{prose(30)} {items[i][1] if i % 2 else ' '.join(w for w in items[i][1].split() if rng.random() < 0.9)} {prose(30)}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    once = sorted(tuple(r) for r in benchmark_leaks.find_leaks(docs, benchmark).collect())
+    monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", 25)
+    assert np.allclose(once, sorted(tuple(r) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()), atol=1e-5)
+    assert {(i, i) for i in range(1, 60, 2)} <= {r[:2] for r in once}
+
+
 def test_benchmark_leaks(spark, docs, texts, nothing):
     item = "What colour is the quick brown fox that jumps over dogs? It is brown of course."
     rows = [(1, "before it. " + item + " after", 0), (2, "What colour is the quick brown fox that jumps over dogs?", 0), (3, None, 0), (4, item.upper(), 0)]
