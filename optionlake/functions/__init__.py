@@ -1,6 +1,6 @@
 """Column functions: native Spark expressions, no Python per row."""
 
-from .epoch import date_of_epoch_ms, epoch_seconds, epoch_unit, trade_date, whole_seconds
+from .epoch import date_of_epoch_ms, epoch_seconds, epoch_unit, trade_date, utc_date, whole_seconds
 from .keys import file_date, file_name
 from .numbers import decimal_or_null, whole_count
 from .occ import (
@@ -37,6 +37,7 @@ __all__ = [
     "option_type",
     "strike_from_raw",
     "trade_date",
+    "utc_date",
     "whole_count",
     "whole_seconds",
     "years_to_expiry",

@@ -105,6 +105,11 @@ def trade_date(value, unit: str = "auto", tz: str = "UTC") -> Column:
     return local_wall.cast("date")
 
 
+def utc_date(moment) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_micros(moment), 1_000_000 * SECONDS_PER_DAY).cast("int"))
+
+
 def date_of_epoch_ms(value) -> Column:
     """UTC date of an epoch in milliseconds."""
     return F.date_from_unix_date(floor_div(col(value), 86_400_000).cast("int"))

@@ -27,22 +27,17 @@ def parse_failed() -> Column:
     )
 
 
-def stage_row_counts(with_expiry: DataFrame, hot_root: str) -> DataFrame:
-    """``(stage, n_rows)`` of the flow, counted in one pass over its joined rows.
-
-    Decoding and the close joins keep every landed line, so these rows stand
-    for the raw, decoded and features stages alike.
-    """
+def stage_row_counts(raw: DataFrame, decoded: DataFrame, with_expiry: DataFrame, hot_root: str) -> DataFrame:
+    """``(stage, n_rows)`` of the flow.  Landed, decoded and joined rows are
+    counted apart, so lines lost in decoding or multiplied by a join show."""
     every = F.count(F.lit(1))
-    counts = {
-        "raw": every,
-        "decoded": every,
-        "hot_underlying": F.count_if(F.col("underlying_root") == hot_root),
-        "features": every,
-        "labelled": F.count_if(outcome_known() & prices_positive()),
-    }
-    stages = with_expiry.agg(F.array(*[F.struct(F.lit(s).alias("stage"), n.alias("n_rows")) for s, n in counts.items()]).alias("s"))
-    return stages.select(F.inline("s"))
+    counts = [
+        (raw, {"raw": every}),
+        (decoded, {"decoded": every, "hot_underlying": F.count_if(F.col("underlying_root") == hot_root)}),
+        (with_expiry, {"features": every, "labelled": F.count_if(outcome_known() & prices_positive())}),
+    ]
+    rows = [df.agg(F.array(*[F.struct(F.lit(s).alias("stage"), n.alias("n_rows")) for s, n in of.items()]).alias("s")) for df, of in counts]
+    return reduce(DataFrame.unionByName, rows).select(F.inline("s"))
 
 
 def count_negative_expiry(with_expiry: DataFrame) -> DataFrame:
@@ -146,6 +141,14 @@ def class_balance(labelled: DataFrame) -> DataFrame:
     ).withColumn("pos_rate", F.round(F.try_divide(F.col("pos").cast("double"), F.col("total")), 3))
 
 
+def bag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows ``n_added`` to and ``n_removed`` from ``old`` to make ``new``, counting repeats; NULL equals NULL."""
+    tagged = old.withColumn("_n", F.lit(-1)).unionByName(new.withColumn("_n", F.lit(1)))
+    net = tagged.groupBy(*old.columns).agg(F.sum("_n").alias("_n"))
+    total = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).cast("long")
+    return net.agg(total(F.col("_n")).alias("n_added"), total(-F.col("_n")).alias("n_removed"))
+
+
 def null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """NULL count of each column, named ``n_null_<column>``, in one pass."""
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n_null_{c}") for c in cols])

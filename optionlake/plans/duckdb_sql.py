@@ -415,6 +415,13 @@ WHERE file_date IS NOT NULL AND size_bytes > 0
 GROUP BY file_date
 """
 
+# Days to load, with the bars of the key chosen for each.
+DAY_LOADS_SQL = f"""
+SELECT file_date, p.source_key, count(b.source_key) AS n_bars
+FROM ({PENDING_FILES_SQL}) p LEFT JOIN day_bars b ON b.source_key = p.source_key
+GROUP BY file_date, p.source_key
+"""
+
 # Trade days in any of four sources, with what each has for them.
 _BAR_KEY_DATE_SQL = FILE_DATE_SQL.replace("landing_objects", "(SELECT DISTINCT source_key AS key FROM day_bars)")
 RECONCILE_TRADE_DAYS_SQL = f"""

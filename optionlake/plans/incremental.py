@@ -3,14 +3,13 @@ refresh only the labelled rows whose closes changed.
 
 Each job is safe to stop and rerun.  New data is first written to a staging
 folder, which fixes what the run does and cuts lineage; targets are then
-changed by dynamic partition overwrite, which replaces only the partitions
-the run touches, and logs are appended last, so a rerun after a stop redoes
+changed by dynamic partition overwrite or a new version, which replace only the
+partitions the run touches, and logs are appended last, so a rerun after a stop redoes
 the same partitions instead of adding them twice.
 """
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,8 @@ from ..functions import file_date as file_date_fn
 from ..operators.joins import bound_closes, pending_files, trade_date_spans
 from ..session import new_run_dir
 from ..sources.closes import session_candidates
-from ..sources.stages import scan_stage, write_stage
+from ..sources.stages import scan_if_there, scan_stage, write_stage
+from ..sources.versions import VersionedStage, labelled_versions
 from .flow import FlowRun, Landing, features_from, labelled_from, run_decode, run_features, run_labelled
 
 LOAD_LOG_SCHEMA = "file_date date, source_key string, loaded_at timestamp, run_id string"
@@ -28,15 +28,6 @@ VERSIONED_CLOSES_SCHEMA = (
 )
 
 
-def _read_or_none(spark: SparkSession, path: str | None, schema: str) -> DataFrame | None:
-    if path is None:
-        return None
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 # --- Day loads ----------------------------------------------------------------------
 
 
@@ -51,7 +42,7 @@ def new_days(spark: SparkSession, folder: str, log: str | None = None) -> DataFr
         .where(F.col("file_date").isNotNull())
     )
     loaded = land.table("loaded_days").select("file_date")
-    ours = _read_or_none(spark, log, LOAD_LOG_SCHEMA)
+    ours = scan_if_there(spark, log, LOAD_LOG_SCHEMA) if log else None
     if ours is not None:
         loaded = loaded.unionByName(ours.select("file_date"))
     return pending_files(listed, loaded)
@@ -63,14 +54,17 @@ def ingest_days(spark: SparkSession, folder: str, target: str, log: str, dry_run
     ``log``.  Returns the days of this run; a dry run returns them without
     writing.  A run stopped before its log append is redone by the next run,
     which overwrites the same partitions, so no day is loaded twice."""
+    if dry_run:
+        return new_days(spark, folder, log)
     run_id = uuid.uuid4().hex
     staged = f"{new_run_dir(spark, 'ingest')}/days"
     new_days(spark, folder, log).write.parquet(staged)
     days = spark.read.parquet(staged).select("file_date", "source_key", "file_name")
-    if dry_run or days.isEmpty():
-        return days
-    bars = Landing(spark, folder).table("day_bars")
     chosen = days.select("source_key", "file_date")
+    keys = [key for key, _ in chosen.collect()]  # one a calendar day
+    if not keys:
+        return days
+    bars = Landing(spark, folder).table("day_bars").where(F.col("source_key").isin(keys))
     loaded = bars.join(chosen, "source_key").select(*[f.name for f in schemas.LANDED["day_bars"].fields], "file_date")
     write_stage(loaded, target, ("file_date",), replace_partitions=True)
     days.select(
@@ -115,7 +109,7 @@ def merge_closes(spark: SparkSession, table: str, responses: DataFrame) -> DataF
     are added, others stay.  Only the roots in ``responses`` are rewritten;
     merging the same responses again changes nothing."""
     incoming = session_candidates(responses)
-    stored = _read_or_none(spark, table, VERSIONED_CLOSES_SCHEMA)
+    stored = scan_if_there(spark, table, VERSIONED_CLOSES_SCHEMA)
     if stored is not None:
         roots = incoming.select("underlying_root").distinct()
         incoming = incoming.unionByName(stored.join(roots, "underlying_root", "left_semi"))
@@ -157,17 +151,27 @@ def changed_close_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     return o.join(n, keys, "full_outer").where(~F.col("o").eqNullSafe(F.col("n"))).select(*keys)
 
 
+def refreshed_labelled(spark: SparkSession, run: FlowRun) -> VersionedStage:
+    """The labelled stage of ``run`` with its refreshes; version 1 is the stage as first written."""
+    stage = labelled_versions(spark, f"{run.root}/labelled-versions")
+    if stage.latest() is None:
+        stage.publish(run.labelled)
+    return stage
+
+
 def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFrame) -> DataFrame:
     """Rebuild the labelled rows of ``run`` whose trade-date or expiry close
-    changed in ``new_closes``, rewriting only affected underlyings'
-    partitions; the stage then equals a full rebuild.  Returns
-    ``(underlying_root, n_replaced, n_added)`` per affected root."""
+    changed in ``new_closes`` and publish them as a new version, which rewrites
+    only affected underlyings' partitions and then equals a full rebuild; see
+    :func:`refreshed_labelled`.  Returns ``(underlying_root, n_replaced,
+    n_added)`` per affected root."""
     contracts = scan_stage(spark, run.contracts, schemas.CONTRACTS)
     bounded = bound_closes(new_closes, trade_date_spans(contracts))
-    new_path = write_stage(bounded, f"{run.root}/closes-refreshed")
+    refresh_root = f"{run.root}/refresh-{uuid.uuid4().hex[:12]}"
+    new_path = write_stage(bounded, f"{refresh_root}/closes")
     new_b = scan_stage(spark, new_path, schemas.CLOSES)
     old_b = scan_stage(spark, run.closes, schemas.CLOSES)
-    changed_path = write_stage(changed_close_keys(old_b, new_b), f"{run.root}/closes-changed")
+    changed_path = write_stage(changed_close_keys(old_b, new_b), f"{refresh_root}/changed")
     changed = spark.read.parquet(changed_path)
     if changed.isEmpty():
         return spark.createDataFrame([], "underlying_root string, n_replaced long, n_added long")
@@ -187,25 +191,25 @@ def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFr
         return marked.withColumn("_affected", hit).drop("_t", "_e")
 
     names = schemas.names(schemas.LABELLED)
-    old = flag(scan_stage(spark, run.labelled, schemas.LABELLED).join(roots, "underlying_root", "left_semi"))
+    stage = refreshed_labelled(spark, run)
+    old = flag(stage.read().join(roots, "underlying_root", "left_semi"))
     feats = scan_stage(spark, run.features, schemas.FEATURES).join(roots, "underlying_root", "left_semi")
     rebuilt = labelled_from(features_from(feats.select(*schemas.names(schemas.CONTRACTS)), new_b), new_b)
     added = flag(rebuilt).where("_affected")
 
-    staged_root = new_run_dir(spark, "labelled-refresh")
     old.where(~F.col("_affected")).select(*names).unionByName(added.select(*names)).write.partitionBy(
         "underlying_root"
-    ).parquet(f"{staged_root}/labelled")
+    ).parquet(f"{refresh_root}/labelled")
     counts = (
         old.where("_affected").groupBy("underlying_root").agg(F.count(F.lit(1)).alias("n_replaced"))
         .join(added.groupBy("underlying_root").agg(F.count(F.lit(1)).alias("n_added")), "underlying_root", "full_outer")
         .select("underlying_root", F.coalesce("n_replaced", F.lit(0)).cast("long").alias("n_replaced"),
                 F.coalesce("n_added", F.lit(0)).cast("long").alias("n_added"))
     )
-    counts.write.parquet(f"{staged_root}/counts")
-    write_stage(scan_stage(spark, f"{staged_root}/labelled", schemas.LABELLED), run.labelled, ("underlying_root",), replace_partitions=True)
+    counts.write.parquet(f"{refresh_root}/counts")
+    stage.publish(f"{refresh_root}/labelled", [root for (root,) in roots.collect()])
     run.closes = new_path
-    return spark.read.parquet(f"{staged_root}/counts")
+    return spark.read.parquet(f"{refresh_root}/counts")
 
 
 def refresh_labelled(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:

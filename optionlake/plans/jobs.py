@@ -230,7 +230,8 @@ def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.stage_row_counts(Landing(spark, folder).with_expiry_close(), bar_ops.HOT_UNDERLYING)
+    land = Landing(spark, folder)
+    return quality.stage_row_counts(land.table("day_bars"), land.decoded(), land.with_expiry_close(), bar_ops.HOT_UNDERLYING)
 
 
 def distinct_trade_dates(spark: SparkSession, folder: str) -> DataFrame:

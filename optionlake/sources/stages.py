@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,14 @@ def scan_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def scan_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Read a Parquet folder, or nothing where none has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def write_stage(
     df: DataFrame,
     path: str,

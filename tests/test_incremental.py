@@ -13,8 +13,8 @@ from optionlake.plans.incremental import (
     merge_closes,
     new_days,
     refresh_labelled_stage,
+    refreshed_labelled,
 )
-from optionlake.sources.stages import scan_stage
 
 
 def same_bag(a, b):
@@ -89,8 +89,14 @@ def test_refresh_equals_full_rebuild(spark, mid_dir):
     run = run_decode(spark, land.raw_scan(), FlowRun(new_run_dir(spark, "flow")))
     run = run_labelled(spark, run_features(spark, _closes_of(aggs.where(F.col("fetched_at") < F.lit(cutoff))), run))
     report = refresh_labelled_stage(spark, run, land.all_closes())
-    stage = scan_stage(spark, run.labelled, schemas.LABELLED)
+    stage = refreshed_labelled(spark, run).read()
     same_bag(stage, land.labelled().select(*schemas.names(schemas.LABELLED)))
     assert report.count() >= 1
     # A second refresh with the same closes finds nothing to do.
     assert refresh_labelled_stage(spark, run, land.all_closes()).count() == 0
+    # An underlying without any close left has no labelled rows left either.
+    lost = stage.select("underlying_root").first()[0]
+    rest = land.all_closes().where(F.col("underlying_root") != lost)
+    gone = {r.underlying_root: (r.n_replaced, r.n_added) for r in refresh_labelled_stage(spark, run, rest).collect()}
+    assert gone == {lost: (stage.where(F.col("underlying_root") == lost).count(), 0)}
+    same_bag(refreshed_labelled(spark, run).read(), stage.where(F.col("underlying_root") != lost))
