@@ -451,6 +451,20 @@ FROM ({LABELLED_SQL}) l LEFT JOIN ({_UNADJUSTED_CLOSES_SQL}) u
 GROUP BY l.underlying_root
 """
 
+# Closes by put-call parity at 4% interest, beside the landed ones.
+INFERRED_CLOSES_SQL = f"""
+WITH bars AS (
+  SELECT DISTINCT contract_symbol, underlying_root, trade_date, expiration_date, strike_price, option_is_call, option_close, T_years, underlying_close
+  FROM ({FEATURES_SQL}) WHERE days_to_expiry >= 0 AND strike_price IS NOT NULL AND isfinite(option_close)
+)
+SELECT c.underlying_root, c.trade_date, count(*) AS n_pairs,
+       median(c.option_close - p.option_close + c.strike_price * exp(-0.04 * c.T_years)) AS inferred_close,
+       any_value(c.underlying_close) AS underlying_close
+FROM bars c JOIN bars p USING (underlying_root, trade_date, expiration_date, strike_price)
+WHERE c.option_is_call = 1 AND p.option_is_call = 0
+GROUP BY c.underlying_root, c.trade_date
+"""
+
 # What arrived of each feed for each underlying.
 RESPONSE_ARRIVALS_SQL = " UNION ALL ".join(
     f"""

@@ -3,7 +3,7 @@
 import pytest
 
 from optionlake.plans import duckdb_sql as sql
-from optionlake.plans import jobs, model_jobs
+from optionlake.plans import jobs, model_jobs, option_prices
 
 from .oracle import assert_same_bag, duck
 
@@ -67,6 +67,7 @@ CASES = [
     (jobs.pending_files, sql.PENDING_FILES_SQL),
     (jobs.reconcile_trade_days, sql.RECONCILE_TRADE_DAYS_SQL),
     (jobs.label_split_exposure, sql.LABEL_SPLIT_EXPOSURE_SQL),
+    (option_prices.infer_missing_closes, sql.INFERRED_CLOSES_SQL),
     (jobs.export_training_set, sql.LABELLED_SQL),
     (jobs.union_parts, sql.LABELLED_SQL),
     (model_jobs.assemble_features, sql.MODEL_FEATURES_SQL),
