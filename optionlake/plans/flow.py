@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.bars import date_bars, decode_bars, decode_contracts, project_bars
-from ..operators.filters import add_label, filter_labelable, filter_positive_prices, label_spot_checks
+from ..operators.filters import add_label, filter_labelable, filter_positive_prices, spot_case
 from ..operators.joins import (
     add_moneyness,
     add_time_to_expiry,
@@ -149,8 +149,9 @@ def run_features(spark: SparkSession, closes: DataFrame, run: FlowRun) -> FlowRu
 def check_labelled(labelled: DataFrame) -> None:
     """Stop when a labelled row is dated after its expiry or has a label other
     than the one its prices force."""
-    late = labelled.where("days_to_expiry < 0").count()
-    wrong = label_spot_checks(labelled).where("not (label_expire_itm <=> expected_label)").count()
+    case, expected = spot_case()
+    forced_otherwise = case.isNotNull() & ~F.col("label_expire_itm").eqNullSafe(expected)
+    late, wrong = labelled.agg(F.count_if(F.col("days_to_expiry") < 0), F.count_if(forced_otherwise)).first()
     if late or wrong:
         raise ValueError(f"labelled rows: {late} are dated after expiry and {wrong} have a wrong label")
 

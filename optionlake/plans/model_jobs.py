@@ -8,6 +8,7 @@ landed files; every artefact of a run (stored rows, model, history, report)
 goes under one fresh folder.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -47,9 +48,15 @@ def _day_counts(spark: SparkSession, folder: str) -> DataFrame:
     return day_counts(model_rows(Landing(spark, folder).labelled())).checkpoint()
 
 
-def _split_rows(spark: SparkSession, folder: str, fraction: float = 0.8, keep=("expiration_date",)) -> DataFrame:
-    """Complete labelled rows tagged by split."""
-    rows = model_rows(Landing(spark, folder).labelled(), keep)
+def _split_rows(spark: SparkSession, folder: str, columns: Sequence[str], fraction: float = 0.8) -> DataFrame:
+    """Complete labelled rows tagged by split, with the trade date and label.
+
+    The chosen columns are written once, so that finding the cutoff and every
+    later pass read them instead of running the flow again.
+    """
+    path = f"{new_run_dir(spark, 'model-rows')}/rows"
+    model_rows(Landing(spark, folder).labelled(), keep=("underlying_root",)).select("trade_date", "label", *columns).write.parquet(path)
+    rows = spark.read.parquet(path)
     return with_split(rows, cutoff_date(rows, fraction))
 
 
@@ -75,7 +82,7 @@ def purged_split(spark: SparkSession, folder: str, fraction: float = 0.8) -> Dat
 
 def standardize(spark: SparkSession, folder: str, fraction: float = 0.8) -> DataFrame:
     """Every row z-scored with the training rows' statistics, which are saved for scoring."""
-    rows = assemble(_split_rows(spark, folder, fraction))
+    rows = assemble(_split_rows(spark, folder, schemas.MODEL_FEATURES, fraction))
     scaler = Scaler.fit(rows.where(F.col("split") == TRAIN), width=len(schemas.MODEL_FEATURES))
     scaler.to_frame(spark).coalesce(1).write.parquet(f"{new_run_dir(spark, 'scaler')}/statistics")
     return scaler.transform(rows).select("split", "scaled", "label")
@@ -89,7 +96,7 @@ def class_weights(spark: SparkSession, folder: str, fraction: float = 0.8) -> Da
 def _baseline_scored(spark: SparkSession, folder: str, fraction: float) -> DataFrame:
     """Test rows scored by signed moneyness: moneyness for calls, its
     negative for puts; predicted in the money when that is at least 0."""
-    split = _split_rows(spark, folder, fraction, keep=("underlying_root",))
+    split = _split_rows(spark, folder, ("underlying_root", "option_is_call", "moneyness"), fraction)
     s = F.when(F.col("option_is_call") == 1, F.col("moneyness")).otherwise(-F.col("moneyness"))
     return (
         split.where(F.col("split") == TEST)
@@ -141,20 +148,23 @@ def train_model(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig
     root = new_run_dir(spark, "train")
     flow = run_flow(spark, folder)
     labelled = scan_stage(spark, flow.labelled, schemas.LABELLED)
-    rows = require_rows(assemble(model_rows(labelled, keep=())), "training input")
-    cutoff = cutoff_date(rows, fraction)
-    split = with_split(rows, cutoff)
-    train = require_rows(split.where(F.col("split") == TRAIN), "training rows")
+    # Cutoff, class weight and number of rows all follow from these counts.
+    counts = require_rows(day_counts(model_rows(labelled)).checkpoint(), "training input")
+    cutoff = cutoff_date(counts, fraction)
+    split = with_split(assemble(model_rows(labelled, keep=())), cutoff)
+    train = split.where(F.col("split") == TRAIN)
+    train_counts = require_rows(with_split(counts, cutoff).where(F.col("split") == TRAIN), "training rows")
+    n_train = train_counts.agg(F.sum("n")).first()[0]
     width = len(schemas.MODEL_FEATURES)
     scaler = Scaler.fit(train, width=width)
-    pos_weight = positive_weight(train)
+    pos_weight = positive_weight(train_counts)
 
     test_path = f"{root}/test-rows"
     split.where(F.col("split") == TEST).select("trade_date", "features", "label").write.parquet(test_path)
     test = spark.read.parquet(test_path)
     test_scaled = scaler.transform(test)
 
-    params, sizes, history = fit(scaler.transform(train), test_scaled, pos_weight, root, cfg, width)
+    params, sizes, history = fit(scaler.transform(train), test_scaled, pos_weight, root, n_train, cfg, width)
     model = ExpiryModel(scaler, sizes, params, history)
     model_path = model.save(spark, f"{root}/model")
 
@@ -165,19 +175,18 @@ def train_model(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig
     report_path = f"{root}/report"
     report_of(scored, "label", "prediction").coalesce(1).write.parquet(report_path)
 
-    counts = scored.agg(
+    tested = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_if(F.col("label") == 1).alias("n_test_pos"),
         F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
     ).first()
-    n_train = train.count()
     best = [h for h in history if h[2]][-1]
     metrics = {
         "n_train": n_train,
-        "n_test": counts["n_test"],
-        "n_test_pos": counts["n_test_pos"],
+        "n_test": tested["n_test"],
+        "n_test_pos": tested["n_test_pos"],
         "auc": best[1],
-        "accuracy": (counts["correct"] / counts["n_test"]) if counts["n_test"] else float("nan"),
+        "accuracy": (tested["correct"] / tested["n_test"]) if tested["n_test"] else float("nan"),
         "epochs_run": len(history),
         "best_epoch": best[0],
     }

@@ -173,12 +173,12 @@ def _separable(spark, n, seed):
 def test_fit_learns_and_reloaded_model_scores_the_same(spark, scratch):
     train, valid = _separable(spark, 600, 1), _separable(spark, 200, 2)
     cfg = TrainConfig(hidden=(8, 4), lr=1e-2, batch=32, max_epochs=10, patience=3, shards=3)
-    params, sizes, history = fit(train, valid, 1.0, f"{scratch}/fit", cfg, width=3)
+    params, sizes, history = fit(train, valid, 1.0, f"{scratch}/fit", train.count(), cfg, width=3)
     assert 1 <= len(history) <= 10 and sum(h[2] for h in history) == 1
     best = [h for h in history if h[2]][-1]
     assert best[1] > 0.9
     # The layout of the rows does not change the model.
-    again, _, _ = fit(train.repartition(5), valid, 1.0, f"{scratch}/fit2", cfg, width=3)
+    again, _, _ = fit(train.repartition(5), valid, 1.0, f"{scratch}/fit2", train.count(), cfg, width=3)
     np.testing.assert_array_equal(params, again)
 
     model = ExpiryModel(Scaler([0.0] * 3, [1.0] * 3), sizes, params)
