@@ -1,12 +1,13 @@
 """Stage checks and reports of the bar-to-label flow."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from optionlake import schemas
-from optionlake.plans.flow import check_labelled, run_flow
+from optionlake.plans.flow import FlowRun, check_labelled, run_decode, run_features, run_flow
 from optionlake.sources.stages import scan_stage
 
 
@@ -21,3 +22,14 @@ def test_flow_stores_reports_and_a_bad_label_stops_it(spark):
         check_labelled(labelled.withColumn("label_expire_itm", 1 - F.col("label_expire_itm")))
     with pytest.raises(ValueError, match="after expiry"):
         check_labelled(labelled.withColumn("days_to_expiry", F.lit(-1)))
+
+
+def test_roots_without_closes_share_a_folder(spark, scratch):
+    # Made up for the test: two priced underlyings and forty others.
+    roots = ["AA", "1234"] + [f"X{i}Y" for i in range(40)]
+    bars = spark.createDataFrame([(f"O:{r}250620C00010000", 1, 1.5, 1740978000) for r in roots], "ticker string, volume long, close double, window_start long")
+    closes = spark.createDataFrame([(r, dt.date(2025, 3, 3), 11.0) for r in roots[:2]], schemas.CLOSES)
+    run = run_features(spark, closes, run_decode(spark, bars, FlowRun(f"{scratch}/run")))
+    assert sorted(n for n in os.listdir(run.features) if "=" in n) == ["priced_root=1234", "priced_root=AA", "priced_root=__HIVE_DEFAULT_PARTITION__"]
+    stored = {r.underlying_root: r.underlying_close for r in scan_stage(spark, run.features, schemas.FEATURES).collect()}
+    assert stored == {r: 11.0 if r in roots[:2] else None for r in roots}
