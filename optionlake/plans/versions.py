@@ -31,7 +31,9 @@ def publish_new_versions(spark: SparkSession, folder: str, root: str) -> Version
     work, closes_before, contracts = new_run_dir(spark, "versions"), None, None
     for (day,) in days.orderBy("fetched_on").collect():
         if contracts is None:
-            decoded = land.decoded().where("underlying_root is not null")
+            # Other roots have no closes, so no labelled rows in any version.
+            fetched_roots = aggs.select(F.col("root").alias("underlying_root")).distinct()
+            decoded = land.decoded().join(F.broadcast(fetched_roots), "underlying_root", "left_semi")
             contracts = scan_stage(spark, write_per_underlying(decoded, f"{work}/contracts"), schemas.CONTRACTS)
             spans = scan_stage(spark, write_stage(trade_date_spans(contracts), f"{work}/spans"))
         fetched = scan_underlying_closes(aggs.where(F.col("fetched_on") <= F.lit(day)))
