@@ -6,10 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from optionlake.ml import network
-from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, score_scaled
-from optionlake.ml.metrics import calibration_by_decile, classification_report, roc_auc
+from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, score_scaled, store_packs
+from optionlake.ml.metrics import calibration_by_decile, classification_report, packed_auc, roc_auc
 from optionlake.ml.scaler import Scaler
 from optionlake.ml.split import class_weights, cutoff_date, purged_summary, split_summary, with_split
 
@@ -219,3 +220,17 @@ def test_listed_contracts_are_scored_where_complete(spark):
     assert got["same"].probability == got["whole"].probability
     assert all(got[n].probability is None and got[n].prediction is None for n in change if n != "same")
     assert got["late"].days_to_expiry == -1 and got["text"].expiration_date is None
+
+
+@pytest.mark.parametrize("cuts", [[], [0.2, 0.5], [-1.0, 0.0, 0.3, 0.31, 9.0]])
+def test_auc_of_packed_rows_equals_the_auc_of_rows(spark, scratch, cuts):
+    rng = np.random.default_rng(3)
+    rows = [([float(x), 0.0], int(y)) for x, y in zip(rng.integers(0, 40, 3000) / 40, rng.integers(0, 2, 3000))]
+    df = spark.createDataFrame(rows, "scaled array<double>, label int").repartition(4)
+    store_packs(df, f"{scratch}/packs")
+    packs = spark.read.parquet(f"{scratch}/packs")
+    assert packs.count() <= 4
+    score = lambda x: x.reshape(-1, 2)[:, 0]
+    want = roc_auc(df.select(F.col("scaled")[0].alias("score"), "label")).first()["auc"]
+    assert packed_auc(packs, score, np.array(cuts)) == pytest.approx(want, abs=1e-12)
+    assert math.isnan(packed_auc(packs.limit(0), score, np.array(cuts)))
