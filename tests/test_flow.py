@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake import schemas
-from optionlake.plans.flow import FlowRun, check_labelled, run_decode, run_features, run_flow
+from optionlake.plans.flow import FlowRun, Landing, check_labelled, run_decode, run_features, run_flow
 from optionlake.sources.stages import scan_stage
 
 
@@ -33,3 +33,8 @@ def test_roots_without_closes_share_a_folder(spark, scratch):
     assert sorted(n for n in os.listdir(run.features) if "=" in n) == ["priced_root=1234", "priced_root=AA", "priced_root=__HIVE_DEFAULT_PARTITION__"]
     stored = {r.underlying_root: r.underlying_close for r in scan_stage(spark, run.features, schemas.FEATURES).collect()}
     assert stored == {r: 11.0 if r in roots[:2] else None for r in roots}
+
+
+def test_bars_are_not_sorted_to_find_their_closes(spark, small_dir):
+    plan = Landing(spark, small_dir).features()._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
