@@ -38,3 +38,8 @@ def test_roots_without_closes_share_a_folder(spark, scratch):
 def test_bars_are_not_sorted_to_find_their_closes(spark, small_dir):
     plan = Landing(spark, small_dir).features()._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_symbols_are_decoded_once_for_labelled_rows(spark, small_dir):
+    plan = Landing(spark, small_dir).labelled()._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan.upper()
