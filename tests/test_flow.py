@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake import schemas
+from optionlake.plans.feature_drift import complete_features
 from optionlake.plans.flow import FlowRun, Landing, check_labelled, run_decode, run_features, run_flow
 from optionlake.sources.stages import scan_stage
 
@@ -43,3 +44,8 @@ def test_bars_are_not_sorted_to_find_their_closes(spark, small_dir):
 def test_symbols_are_decoded_once_for_labelled_rows(spark, small_dir):
     plan = Landing(spark, small_dir).labelled()._jdf.queryExecution().executedPlan().toString()
     assert "RLIKE" not in plan.upper()
+
+
+def test_symbols_are_decoded_once_for_complete_features(spark, small_dir):
+    plan = complete_features(Landing(spark, small_dir).features())._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan.upper()
