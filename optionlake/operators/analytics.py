@@ -130,8 +130,12 @@ def close_coverage_by_root(decoded: DataFrame, closes: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Distinct rows occurring at least twice, with ``n_copies``.  Grouping
-    treats NULL as equal to NULL and NaN as equal to NaN."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    treats NULL as equal to NULL and NaN as equal to NaN.
+
+    Nearly all rows are distinct, so a task that counts them holds them all; they
+    are first dealt to tasks of bounded size, whatever the size of the files.
+    """
+    return df.hint("rebalance", *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
 
 
 def late_bars_by_file(bars: DataFrame) -> DataFrame:
