@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake import schemas
+from optionlake.plans import flow
 from optionlake.plans.feature_drift import complete_features
 from optionlake.plans.flow import FlowRun, Landing, check_labelled, run_decode, run_features, run_flow
-from optionlake.sources.stages import scan_stage
+from optionlake.sources.stages import scan_stage, write_stage
 
 
 def test_flow_stores_reports_and_a_bad_label_stops_it(spark):
@@ -49,3 +50,16 @@ def test_symbols_are_decoded_once_for_labelled_rows(spark, small_dir):
 def test_symbols_are_decoded_once_for_complete_features(spark, small_dir):
     plan = complete_features(Landing(spark, small_dir).features())._jdf.queryExecution().executedPlan().toString()
     assert "RLIKE" not in plan.upper()
+
+
+def test_stages_are_written_without_sampling_bars_or_moving_features(spark, small_dir, monkeypatch):
+    plans = {}
+
+    def noted(df, path, *args, **kwargs):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        return write_stage(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(flow, "write_stage", noted)
+    run_flow(spark, small_dir)
+    assert "rangepartitioning" not in plans["bars"]
+    assert "Exchange" not in plans["labelled"].replace("BroadcastExchange", "")
