@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake.ml import network
-from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, score_scaled, store_packs
+from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, score_scaled, store_packs, store_shards
 from optionlake.ml.metrics import calibration_by_decile, classification_report, packed_auc, roc_auc
 from optionlake.ml.scaler import Scaler
 from optionlake.ml.split import class_weights, cutoff_date, purged_summary, split_summary, with_split
@@ -234,3 +234,11 @@ def test_auc_of_packed_rows_equals_the_auc_of_rows(spark, scratch, cuts):
     want = roc_auc(df.select(F.col("scaled")[0].alias("score"), "label")).first()["auc"]
     assert packed_auc(packs, score, np.array(cuts)) == pytest.approx(want, abs=1e-12)
     assert math.isnan(packed_auc(packs.limit(0), score, np.array(cuts)))
+
+
+def test_each_shard_has_its_own_file(spark, scratch):
+    rows = spark.range(400).select(F.array(F.col("id") / 7, F.col("id") % 3 * 1.5).alias("scaled"), (F.col("id") % 2).cast("int").alias("label"))
+    store_shards(rows, f"{scratch}/shards", 400, TrainConfig(shards=4), width=2)
+    files = spark.read.parquet(f"{scratch}/shards").select("shard", F.octet_length("y").alias("n"), "_metadata.file_path").collect()
+    assert sorted(r.shard for r in files) == [0, 1, 2, 3] and len({r.file_path for r in files}) == 4
+    assert sum(r.n for r in files) == 8 * 400
