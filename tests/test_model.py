@@ -164,6 +164,15 @@ def test_gradient_matches_finite_differences():
         assert g[i] == pytest.approx(num, rel=1e-4, abs=1e-7)
 
 
+def test_training_steps_do_not_compute_the_loss(monkeypatch):
+    rng, sizes = np.random.default_rng(3), network.layer_sizes(4, (5, 3))
+    p = network.init_params(sizes, 1)
+    start, x, y = p.copy(), rng.normal(size=(9, 4)), np.arange(9) % 2.0
+    monkeypatch.setattr(np, "logaddexp", None)
+    assert network.train_rows(p, np.zeros_like(p), np.zeros_like(p), 0, sizes, x, y, 2.5, 4, rng, 1e-3, 1e-4) == 3
+    assert np.isfinite(p).all() and not np.array_equal(p, start)
+
+
 def _separable(spark, n, seed):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 3))
