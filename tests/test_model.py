@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake.ml import network
-from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, score_scaled, store_packs, store_shards
+from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, rounded, score_scaled, store_packs, store_shards
 from optionlake.ml.metrics import calibration_by_decile, classification_report, packed_auc, roc_auc
 from optionlake.ml.scaler import Scaler
 from optionlake.ml.split import class_weights, cutoff_date, purged_summary, split_summary, with_split
@@ -173,6 +173,13 @@ def test_training_steps_do_not_compute_the_loss(monkeypatch):
     assert np.isfinite(p).all() and not np.array_equal(p, start)
 
 
+def test_quick_rounding_keeps_the_hash_that_deals_rows(spark):
+    values = [0.0, -0.0, -1e-9, 4e-7, -6e-7, 1.2345674, -1.2345676, 98765.4321012]
+    rows = spark.createDataFrame([(v,) for v in values], "x double")
+    both = rows.select(F.xxhash64(F.array(F.round("x", 6))), F.xxhash64(F.array(rounded(F.col("x")))))
+    assert all(a == b for a, b in both.collect())
+
+
 def _separable(spark, n, seed):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 3))
