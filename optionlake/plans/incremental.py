@@ -18,9 +18,9 @@ from ..functions import file_date as file_date_fn
 from ..operators.joins import bound_closes, pending_files, trade_date_spans
 from ..session import new_run_dir
 from ..sources.closes import session_candidates
-from ..sources.stages import scan_if_there, scan_stage, write_stage
+from ..sources.stages import scan_if_there, scan_stage, write_per_underlying, write_stage
 from ..sources.versions import VersionedStage, labelled_versions
-from .flow import FlowRun, Landing, features_from, labelled_from, run_decode, run_features, run_labelled
+from .flow import FlowRun, Landing, are_few, features_from, labelled_from, run_decode, run_features, run_labelled
 
 LOAD_LOG_SCHEMA = "file_date date, source_key string, loaded_at timestamp, run_id string"
 VERSIONED_CLOSES_SCHEMA = (
@@ -176,7 +176,9 @@ def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFr
     if changed.isEmpty():
         return spark.createDataFrame([], "underlying_root string, n_replaced long, n_added long")
 
-    lookup = changed
+    # Sent to every task, so that rows stay in their underlyings' files.
+    few = are_few(new_b) and are_few(changed)
+    lookup, closes = (F.broadcast(changed), F.broadcast(new_b)) if few else (changed, new_b)
     roots = changed.select("underlying_root").distinct()
     at_trade = lookup.select("underlying_root", "trade_date", F.lit(True).alias("_t"))
     at_expiry = lookup.select(
@@ -194,12 +196,14 @@ def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFr
     stage = refreshed_labelled(spark, run)
     old = flag(stage.read().join(roots, "underlying_root", "left_semi"))
     feats = scan_stage(spark, run.features, schemas.FEATURES).join(roots, "underlying_root", "left_semi")
-    rebuilt = labelled_from(features_from(feats.select(*schemas.names(schemas.CONTRACTS)), new_b), new_b)
-    added = flag(rebuilt).where("_affected")
+    affected = flag(feats).where("_affected").select(*schemas.names(schemas.CONTRACTS))
+    added = labelled_from(features_from(affected, closes), closes)
 
-    old.where(~F.col("_affected")).select(*names).unionByName(added.select(*names)).write.partitionBy(
-        "underlying_root"
-    ).parquet(f"{refresh_root}/labelled")
+    rebuilt = old.where(~F.col("_affected")).select(*names).unionByName(added.select(*names))
+    if few:  # the rows still lie together by underlying
+        write_stage(rebuilt, f"{refresh_root}/labelled", ("underlying_root",))
+    else:
+        write_per_underlying(rebuilt, f"{refresh_root}/labelled")
     counts = (
         old.where("_affected").groupBy("underlying_root").agg(F.count(F.lit(1)).alias("n_replaced"))
         .join(added.groupBy("underlying_root").agg(F.count(F.lit(1)).alias("n_added")), "underlying_root", "full_outer")

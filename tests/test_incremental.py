@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake import schemas
-from optionlake.plans.flow import FlowRun, Landing, run_decode, run_features, run_labelled
+from optionlake.plans import incremental
+from optionlake.plans.flow import FlowRun, Landing, labelled_from, run_decode, run_features, run_labelled
 from optionlake.plans.incremental import (
     _closes_of,
     first_refetch,
@@ -100,3 +101,17 @@ def test_refresh_equals_full_rebuild(spark, mid_dir):
     gone = {r.underlying_root: (r.n_replaced, r.n_added) for r in refresh_labelled_stage(spark, run, rest).collect()}
     assert gone == {lost: (stage.where(F.col("underlying_root") == lost).count(), 0)}
     same_bag(refreshed_labelled(spark, run).read(), stage.where(F.col("underlying_root") != lost))
+
+
+def test_refresh_labels_only_rows_whose_closes_changed(spark, scratch, mid_dir, monkeypatch):
+    land = Landing(spark, mid_dir)
+    aggs = land.table("underlying_aggs")
+    run = run_decode(spark, land.raw_scan(), FlowRun(f"{scratch}/run"))
+    run = run_labelled(spark, run_features(spark, _closes_of(aggs.where(F.col("fetched_at") < F.lit(first_refetch(aggs)))), run))
+    labelled = []
+    monkeypatch.setattr(incremental, "labelled_from", lambda features, closes: labelled.append(features) or labelled_from(features, closes))
+    counts = refresh_labelled_stage(spark, run, land.all_closes())
+    assert counts.count() > 0
+    (features,) = labelled
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and features.count() < spark.read.parquet(run.features).count()
