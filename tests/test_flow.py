@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake import schemas
+from optionlake.functions.occ import occ_root
 from optionlake.plans import flow
 from optionlake.plans.feature_drift import complete_features
 from optionlake.plans.flow import FlowRun, Landing, check_labelled, run_decode, run_features, run_flow
@@ -63,3 +64,11 @@ def test_stages_are_written_without_sampling_bars_or_moving_features(spark, smal
     run_flow(spark, small_dir)
     assert "rangepartitioning" not in plans["bars"]
     assert "Exchange" not in plans["labelled"].replace("BroadcastExchange", "")
+
+
+def test_only_whole_symbols_decode(spark):
+    # Symbols made up for the test.
+    good = {"O:A250620C00450000": "A", "O:1250620P00450000": "1", "O:C250620C00450000250620P00000001": "C250620C00450000"}
+    bad = ["O:250620C00450000", "O:A250620C00450000\n", "o:A250620C00450000", "O:A25062C004500001", "O:É250620C00450000", "O:A250620X00450000", " O:A250620C00450000", ""]
+    rows = spark.createDataFrame([(s,) for s in [*good, *bad]], "s string").select("s", occ_root("s").alias("root")).collect()
+    assert {r.s: r.root for r in rows if r.root} == good
