@@ -1,6 +1,8 @@
 """Incremental jobs: loads are idempotent and resumable, merges equal a
 full scan, refreshes equal a full rebuild."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,15 +105,18 @@ def test_refresh_equals_full_rebuild(spark, mid_dir):
     same_bag(refreshed_labelled(spark, run).read(), stage.where(F.col("underlying_root") != lost))
 
 
-def test_refresh_labels_only_rows_whose_closes_changed(spark, scratch, mid_dir, monkeypatch):
-    land = Landing(spark, mid_dir)
-    aggs = land.table("underlying_aggs")
-    run = run_decode(spark, land.raw_scan(), FlowRun(f"{scratch}/run"))
-    run = run_labelled(spark, run_features(spark, _closes_of(aggs.where(F.col("fetched_at") < F.lit(first_refetch(aggs)))), run))
+def test_refresh_labels_only_rows_whose_closes_changed(spark, scratch, monkeypatch):
+    # Made up for the test: two underlyings traded on three days, one close of which is corrected.
+    days = [dt.date(2025, 3, d) for d in (3, 4, 7)]
+    bars = [(f"O:{r}250307C00010000", 1, 1.5, 1740978000 + 86400 * (d.day - 3)) for r in ("AA", "BB") for d in days]
+    closes = {(r, d): 11.0 for r in ("AA", "BB") for d in days}
+    table = lambda: spark.createDataFrame([(r, d, c) for (r, d), c in closes.items()], schemas.CLOSES)
+    run = run_decode(spark, spark.createDataFrame(bars, "ticker string, volume long, close double, window_start long"), FlowRun(f"{scratch}/run"))
+    run = run_labelled(spark, run_features(spark, table(), run))
+    closes["AA", days[1]] = 12.0
     labelled = []
     monkeypatch.setattr(incremental, "labelled_from", lambda features, closes: labelled.append(features) or labelled_from(features, closes))
-    counts = refresh_labelled_stage(spark, run, land.all_closes())
-    assert counts.count() > 0
+    assert [tuple(r) for r in refresh_labelled_stage(spark, run, table()).collect()] == [("AA", 1, 1)]
     (features,) = labelled
-    plan = features._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" not in plan and features.count() < spark.read.parquet(run.features).count()
+    assert [(r.underlying_root, r.trade_date, r.underlying_close) for r in features.collect()] == [("AA", days[1], 12.0)]
+    assert refreshed_labelled(spark, run).read().count() == len(bars)
