@@ -3,12 +3,13 @@ brute-force versions."""
 
 import datetime as dt
 import math
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from optionlake.ml import network
+from optionlake.ml import classifier, network
 from optionlake.ml.classifier import ExpiryModel, TrainConfig, early_stop_rule, fit, rounded, score_scaled, store_packs, store_shards
 from optionlake.ml.metrics import calibration_by_decile, classification_report, packed_auc, roc_auc
 from optionlake.ml.scaler import Scaler
@@ -212,6 +213,33 @@ def test_fit_learns_and_reloaded_model_scores_the_same(spark, scratch):
     assert got == pytest.approx(want.tolist(), abs=1e-9)
 
 
+def test_an_epoch_is_scored_while_the_next_one_trains(spark, scratch, monkeypatch):
+    begun, scored, later = [], [], threading.Event()
+    epoch_task, aucs = classifier._epoch_task, [0.5, 0.9, 0.8, 0.7]
+
+    def train(*args):
+        begun.append(args[-1])
+        if len(begun) == 2:
+            later.set()
+        return epoch_task(*args)
+
+    def score(packs, score, cuts):
+        assert later.wait(60)
+        scored.append(score(np.ones(3))[0])
+        return aucs[len(scored) - 1]
+
+    monkeypatch.setattr(classifier, "_epoch_task", train)
+    monkeypatch.setattr(classifier, "packed_auc", score)
+    rows = _separable(spark, 50, 1)
+    for most, history in [(10, [(1, 0.5, False), (2, 0.9, True), (3, 0.8, False), (4, 0.7, False)]), (2, [(1, 0.5, False), (2, 0.9, True)])]:
+        scored.clear()
+        cfg = TrainConfig(hidden=(4,), batch=32, max_epochs=most, patience=2, shards=2)
+        params, sizes, got = fit(rows, rows, 1.0, f"{scratch}/fit{most}", 50, cfg, width=3)
+        assert got == history
+        # The kept weights are those of the best epoch, not of the one that trained meanwhile.
+        assert classifier._scorer(params, sizes)(np.ones(3))[0] == scored[1]
+
+
 def test_listed_contracts_are_scored_where_complete(spark):
     import datetime as dt
 
