@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import file_date as file_date_fn
-from ..operators.joins import bound_closes, pending_files, trade_date_spans
+from ..operators.joins import bound_closes, pending_files
 from ..session import new_run_dir
 from ..sources.closes import session_candidates
 from ..sources.stages import scan_if_there, scan_stage, write_per_underlying, write_stage
 from ..sources.versions import VersionedStage, labelled_versions
-from .flow import FlowRun, Landing, are_few, features_from, labelled_from, run_decode, run_features, run_labelled
+from .flow import STORED_FEATURES, FlowRun, Landing, are_few, features_from, labelled_from, run_decode, run_features, run_labelled
 
 LOAD_LOG_SCHEMA = "file_date date, source_key string, loaded_at timestamp, run_id string"
 VERSIONED_CLOSES_SCHEMA = (
     "underlying_root string, trade_date date, underlying_close double, fetched_at timestamp, request_id string"
 )
+REFRESH_SCHEMA = "underlying_root string, n_replaced long, n_added long"
 
 
 # --- Day loads ----------------------------------------------------------------------
@@ -161,25 +162,24 @@ def refreshed_labelled(spark: SparkSession, run: FlowRun) -> VersionedStage:
 
 def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFrame) -> DataFrame:
     """Rebuild the labelled rows of ``run`` whose trade-date or expiry close
-    changed in ``new_closes`` and publish them as a new version, which rewrites
-    only affected underlyings' partitions and then equals a full rebuild; see
-    :func:`refreshed_labelled`.  Returns ``(underlying_root, n_replaced,
+    changed in ``new_closes`` and publish them as a new version, which reads and
+    rewrites only affected underlyings' partitions and then equals a full rebuild;
+    see :func:`refreshed_labelled`.  Returns ``(underlying_root, n_replaced,
     n_added)`` per affected root."""
-    contracts = scan_stage(spark, run.contracts, schemas.CONTRACTS)
-    bounded = bound_closes(new_closes, trade_date_spans(contracts))
+    bounded = bound_closes(new_closes, scan_stage(spark, run.spans))
     refresh_root = f"{run.root}/refresh-{uuid.uuid4().hex[:12]}"
     new_path = write_stage(bounded, f"{refresh_root}/closes")
     new_b = scan_stage(spark, new_path, schemas.CLOSES)
     old_b = scan_stage(spark, run.closes, schemas.CLOSES)
     changed_path = write_stage(changed_close_keys(old_b, new_b), f"{refresh_root}/changed")
     changed = spark.read.parquet(changed_path)
-    if changed.isEmpty():
-        return spark.createDataFrame([], "underlying_root string, n_replaced long, n_added long")
+    roots = [root for (root,) in changed.select("underlying_root").distinct().collect()]
+    if not roots:
+        return spark.createDataFrame([], REFRESH_SCHEMA)
 
     # Sent to every task, so that rows stay in their underlyings' files.
     few = are_few(new_b) and are_few(changed)
     lookup, closes = (F.broadcast(changed), F.broadcast(new_b)) if few else (changed, new_b)
-    roots = changed.select("underlying_root").distinct()
     at_trade = lookup.select("underlying_root", "trade_date", F.lit(True).alias("_t"))
     at_expiry = lookup.select(
         "underlying_root", F.col("trade_date").alias("expiration_date"), F.lit(True).alias("_e")
@@ -194,8 +194,11 @@ def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFr
 
     names = schemas.names(schemas.LABELLED)
     stage = refreshed_labelled(spark, run)
-    old = flag(stage.read().join(roots, "underlying_root", "left_semi"))
-    feats = scan_stage(spark, run.features, schemas.FEATURES).join(roots, "underlying_root", "left_semi")
+    of_roots = F.col("underlying_root").isin(roots)
+    old = flag(stage.read().where(of_roots))
+    # Roots that had no close when the features were written share the folder without a name.
+    folders = F.col("priced_root").isNull() | F.col("priced_root").isin(roots)
+    feats = scan_stage(spark, run.features, STORED_FEATURES).where(folders & of_roots)
     affected = flag(feats).where("_affected").select(*schemas.names(schemas.CONTRACTS))
     added = labelled_from(features_from(affected, closes), closes)
 
@@ -204,16 +207,15 @@ def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFr
         write_stage(rebuilt, f"{refresh_root}/labelled", ("underlying_root",))
     else:
         write_per_underlying(rebuilt, f"{refresh_root}/labelled")
-    counts = (
-        old.where("_affected").groupBy("underlying_root").agg(F.count(F.lit(1)).alias("n_replaced"))
-        .join(added.groupBy("underlying_root").agg(F.count(F.lit(1)).alias("n_added")), "underlying_root", "full_outer")
-        .select("underlying_root", F.coalesce("n_replaced", F.lit(0)).cast("long").alias("n_replaced"),
-                F.coalesce("n_added", F.lit(0)).cast("long").alias("n_added"))
-    )
-    counts.write.parquet(f"{refresh_root}/counts")
-    stage.publish(f"{refresh_root}/labelled", [root for (root,) in roots.collect()])
+    replaced = dict(old.where("_affected").groupBy("underlying_root").count().collect())
+    before = stage.rows_per_value()
+    stage.publish(f"{refresh_root}/labelled", roots)
+    after = stage.rows_per_value()
     run.closes = new_path
-    return spark.read.parquet(f"{refresh_root}/counts")
+    # What a root holds now is what it held, less the replaced rows, plus the added ones.
+    n_replaced = {root: replaced.get(root, 0) for root in roots}
+    n_added = {root: after.get(root, 0) - before.get(root, 0) + n for root, n in n_replaced.items()}
+    return spark.createDataFrame([(r, n_replaced[r], n_added[r]) for r in roots if n_replaced[r] or n_added[r]], REFRESH_SCHEMA)
 
 
 def refresh_labelled(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:

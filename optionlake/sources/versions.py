@@ -44,6 +44,11 @@ class VersionedStage:
         """The log row of the current version."""
         return self.versions().orderBy(F.desc("version")).first()
 
+    def rows_per_value(self) -> dict[str, int]:
+        """How many rows the current version holds of each value of ``by``."""
+        last = self.latest()
+        return {part.value: part.n_rows for part in last.parts} if last else {}
+
     def read(self, version: int | None = None) -> DataFrame:
         """All rows of one version, by default the current one; no rows before the first."""
         row = self.latest() if version is None else self.versions().where(F.col("version") == version).first()

@@ -2,6 +2,7 @@
 full scan, refreshes equal a full rebuild."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +121,27 @@ def test_refresh_labels_only_rows_whose_closes_changed(spark, scratch, monkeypat
     (features,) = labelled
     assert [(r.underlying_root, r.trade_date, r.underlying_close) for r in features.collect()] == [("AA", days[1], 12.0)]
     assert refreshed_labelled(spark, run).read().count() == len(bars)
+
+
+def test_refresh_reads_only_underlyings_whose_closes_changed(spark, scratch):
+    # Made up for the test: CC has a bar twice and gets its closes late; two bars have no underlying.
+    days = [dt.date(2025, 3, d) for d in (3, 4, 7)]
+    bar = lambda symbol, day: (symbol, 1, 1.5, 1740978000 + 86400 * (day.day - 3))
+    bars = [bar(f"O:{r}250307C00010000", d) for r in ("AA", "BB", "CC") for d in days]
+    bars += [bar("O:CC250307C00010000", days[0]), bar(None, days[0]), bar("unreadable", days[1])]
+    closes = {(r, d): 11.0 for r in ("AA", "BB") for d in days}
+    table = lambda: spark.createDataFrame([(r, d, c) for (r, d), c in closes.items()], schemas.CLOSES)
+    run = run_decode(spark, spark.createDataFrame(bars, "ticker string, volume long, close double, window_start long"), FlowRun(f"{scratch}/run"))
+    run = run_labelled(spark, run_features(spark, table(), run))
+    refreshed_labelled(spark, run)
+    held = [file for of in (run.features, run.labelled) for file in Path(of).glob("*=BB/part-*")]
+    assert len(held) >= 2
+    kept = {file: file.read_bytes() for file in held}
+    for file in held:
+        file.write_text("made up for the test: no Parquet, so reading it fails")
+    closes |= {("CC", d): 12.0 for d in days} | {("AA", days[1]): 12.0}
+    assert sorted(map(tuple, refresh_labelled_stage(spark, run, table()).collect())) == [("AA", 1, 1), ("CC", 0, 4)]
+    for file in held:
+        file.write_bytes(kept[file])
+    stored = refreshed_labelled(spark, run).read().groupBy("underlying_root").count()
+    assert dict(stored.collect()) == {"AA": 3, "BB": 3, "CC": 4}
