Compare and move only rows that changed closes affect in publish_labelled_versions

Symptom: publish_labelled_versions shuffled 15 times as much as it read from the landing, and more with each version.
Evidence: Over 4.2 million bars and four fetch dates it shuffled 1025 MB. Each version moved all contracts and the whole version before it to find the few underlyings with a changed close, then moved every row of those to compare them. The first version was moved twice: to write it, although its contracts lay together already, and to compare it with nothing.
Fix: Changed underlyings select the folders that are read. Only rows whose trade-date or expiry close changed are compared; the others are the same in both versions. Closes go to every task while there are at most 3 million, so rows are written where they lie.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1329 -> 993 s, shuffle 10.68 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 0.99 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 789 -> 369 MB; at 6 GB of input CPU 5472 -> 3663 s, shuffle 64.70 -> 14.34 GB, spill 0.57 -> 0.00 GB, read 20.25 -> 6.05 GB, longest task 75 -> 22 s, peak JVM execution memory of a task 1879 -> 705 MB; with hot keys, at 1 GB of input CPU 1423 -> 984 s, shuffle 10.64 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 0.97 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 789 -> 369 MB.

@@ -141,8 +141,11 @@ def class_balance(labelled: DataFrame) -> DataFrame:
     ).withColumn("pos_rate", F.round(F.try_divide(F.col("pos").cast("double"), F.col("total")), 3))
 
 
-def bag_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows ``n_added`` to and ``n_removed`` from ``old`` to make ``new``, counting repeats; NULL equals NULL."""
+def bag_changes(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Rows ``n_added`` to and ``n_removed`` from ``old`` to make ``new``, counting repeats; NULL equals NULL.
+    Without ``old``, all rows are added and need no comparison."""
+    if old is None:
+        return new.agg(F.count(F.lit(1)).alias("n_added"), F.lit(0).cast("long").alias("n_removed"))
     tagged = old.withColumn("_n", F.lit(-1)).unionByName(new.withColumn("_n", F.lit(1)))
     net = tagged.groupBy(*old.columns).agg(F.sum("_n").alias("_n"))
     total = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).cast("long")

@@ -152,6 +152,19 @@ def changed_close_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     return o.join(n, keys, "full_outer").where(~F.col("o").eqNullSafe(F.col("n"))).select(*keys)
 
 
+def flag_affected(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Add ``_affected``: whether the close on a row's trade date or expiry date is among the ``changed`` keys."""
+    at_trade = changed.select("underlying_root", "trade_date", F.lit(True).alias("_t"))
+    at_expiry = changed.select(
+        "underlying_root", F.col("trade_date").alias("expiration_date"), F.lit(True).alias("_e")
+    )
+    marked = rows.join(at_trade, ["underlying_root", "trade_date"], "left").join(
+        at_expiry, ["underlying_root", "expiration_date"], "left"
+    )
+    hit = F.coalesce(F.col("_t"), F.lit(False)) | F.coalesce(F.col("_e"), F.lit(False))
+    return marked.withColumn("_affected", hit).drop("_t", "_e")
+
+
 def refreshed_labelled(spark: SparkSession, run: FlowRun) -> VersionedStage:
     """The labelled stage of ``run`` with its refreshes; version 1 is the stage as first written."""
     stage = labelled_versions(spark, f"{run.root}/labelled-versions")
@@ -180,26 +193,15 @@ def refresh_labelled_stage(spark: SparkSession, run: FlowRun, new_closes: DataFr
     # Sent to every task, so that rows stay in their underlyings' files.
     few = are_few(new_b) and are_few(changed)
     lookup, closes = (F.broadcast(changed), F.broadcast(new_b)) if few else (changed, new_b)
-    at_trade = lookup.select("underlying_root", "trade_date", F.lit(True).alias("_t"))
-    at_expiry = lookup.select(
-        "underlying_root", F.col("trade_date").alias("expiration_date"), F.lit(True).alias("_e")
-    )
-
-    def flag(df: DataFrame) -> DataFrame:
-        marked = df.join(at_trade, ["underlying_root", "trade_date"], "left").join(
-            at_expiry, ["underlying_root", "expiration_date"], "left"
-        )
-        hit = F.coalesce(F.col("_t"), F.lit(False)) | F.coalesce(F.col("_e"), F.lit(False))
-        return marked.withColumn("_affected", hit).drop("_t", "_e")
 
     names = schemas.names(schemas.LABELLED)
     stage = refreshed_labelled(spark, run)
     of_roots = F.col("underlying_root").isin(roots)
-    old = flag(stage.read().where(of_roots))
+    old = flag_affected(stage.read().where(of_roots), lookup)
     # Roots that had no close when the features were written share the folder without a name.
     folders = F.col("priced_root").isNull() | F.col("priced_root").isin(roots)
     feats = scan_stage(spark, run.features, STORED_FEATURES).where(folders & of_roots)
-    affected = flag(feats).where("_affected").select(*schemas.names(schemas.CONTRACTS))
+    affected = flag_affected(feats, lookup).where("_affected").select(*schemas.names(schemas.CONTRACTS))
     added = labelled_from(features_from(affected, closes), closes)
 
     rebuilt = old.where(~F.col("_affected")).select(*names).unionByName(added.select(*names))

@@ -11,8 +11,8 @@ from ..session import new_run_dir
 from ..sources.closes import scan_underlying_closes
 from ..sources.stages import scan_stage, write_per_underlying, write_stage
 from ..sources.versions import VersionedStage, labelled_versions
-from .flow import Landing, features_from, labelled_from
-from .incremental import changed_close_keys
+from .flow import Landing, are_few, features_from, labelled_from
+from .incremental import changed_close_keys, flag_affected
 
 
 def publish_new_versions(spark: SparkSession, folder: str, root: str) -> VersionedStage:
@@ -21,7 +21,8 @@ def publish_new_versions(spark: SparkSession, folder: str, root: str) -> Version
     A version is the labelled table over all landed bars and the responses
     fetched until the end of that date (UTC).  Bars may have landed since the
     last run, so the first version of a run rebuilds every underlying.  Each
-    further one rebuilds only those with a changed close.
+    further one rebuilds only those with a changed close, and compares only
+    the rows that such a close can change.
     """
     stage = labelled_versions(spark, root)
     last = stage.latest()
@@ -38,13 +39,25 @@ def publish_new_versions(spark: SparkSession, folder: str, root: str) -> Version
             spans = scan_stage(spark, write_stage(trade_date_spans(contracts), f"{work}/spans"))
         fetched = scan_underlying_closes(aggs.where(F.col("fetched_on") <= F.lit(day)))
         closes = scan_stage(spark, write_stage(bound_closes(fetched, spans), f"{work}/closes-{day}"), schemas.CLOSES)
-        old, bars, roots = stage.read(), contracts, None
+        few = are_few(closes)
+        lookup = F.broadcast(closes) if few else closes
+        old, bars, roots = stage.read() if stage.latest() else None, contracts, None
         if closes_before is not None:
-            roots = [r for (r,) in changed_close_keys(closes_before, closes).select("underlying_root").distinct().collect()]
-            changed = spark.createDataFrame([(r,) for r in roots], "underlying_root string")
-            old, bars = (rows.join(changed, "underlying_root", "left_semi") for rows in (old, bars))
-        path = write_per_underlying(labelled_from(features_from(bars, closes), closes).select(*schemas.names(schemas.LABELLED)), f"{root}/labelled-{day}-{work[-12:]}")
-        changes = bag_changes(old, scan_stage(spark, path, schemas.LABELLED)).first()
+            changed = scan_stage(spark, write_stage(changed_close_keys(closes_before, closes), f"{work}/changed-{day}"))
+            roots = [r for (r,) in changed.select("underlying_root").distinct().collect()]
+            old, bars = (rows.where(F.col("underlying_root").isin(roots)) for rows in (old, bars))
+        labelled = labelled_from(features_from(bars, lookup), lookup).select(*schemas.names(schemas.LABELLED))
+        path = f"{root}/labelled-{day}-{work[-12:]}"
+        if few:  # the contracts already lie together by underlying
+            write_stage(labelled, path, ("underlying_root",))
+        else:
+            write_per_underlying(labelled, path)
+        new = scan_stage(spark, path, schemas.LABELLED)
+        if closes_before is not None:
+            # Rows whose closes stayed are the same in both versions.
+            keys = F.broadcast(changed) if are_few(changed) else changed
+            old, new = (flag_affected(rows, keys).where("_affected").drop("_affected") for rows in (old, new))
+        changes = bag_changes(old, new).first()
         stage.publish(path, roots, as_of=day, n_added=changes.n_added, n_removed=changes.n_removed)
         closes_before = closes
     return stage

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from optionlake import schemas
-from optionlake.plans import duckdb_sql as sql
+from optionlake.operators.quality import bag_changes
+from optionlake.plans import duckdb_sql as sql, versions
 from optionlake.plans.flow import Landing
 from optionlake.plans.versions import publish_new_versions, version_report
 from optionlake.sources.stages import write_stage
@@ -55,6 +56,25 @@ def test_each_fetch_date_is_a_version(spark, scratch, small_dir, odd_dir, which)
     assert stage.versions().count() == len(report)
 
 
+def test_versions_compare_only_rows_that_changed_closes_can_change(spark, scratch, monkeypatch):
+    # Made up for the test: AA has a bar twice and one close corrected, CC gets its closes late, two bars have no underlying.
+    days = [datetime.date(2025, 3, d) for d in (3, 4, 7)]
+    noon = lambda day: 1741003200 + 86400 * (day.day - 3)
+    bars = [(f"O:{r}250307C00010000", noon(d)) for r in ("AA", "BB", "CC") for d in days]
+    bars += [("O:AA250307C00010000", noon(days[1])), (None, noon(days[0])), ("unreadable", noon(days[1]))]
+    lines = spark.createDataFrame([("bars/2025/03/07.csv.gz", symbol, 1, 1.5, at) for symbol, at in bars], "source_key string, ticker string, volume long, close double, window_start long")
+    lines.write.parquet(f"{scratch}/land/day_bars.parquet")
+    closes = [("AA", 10, days, 11.0), ("BB", 10, days, 11.0), ("AA", 11, days[1:2], 12.0), ("CC", 12, days, 11.0), ("BB", 13, days, 11.0)]
+    fetched = [(str(i), root, datetime.datetime(2025, 3, day, 12), True, "OK", [(noon(d) * 1000, c) for d in of]) for i, (root, day, of, c) in enumerate(closes)]
+    responses = spark.createDataFrame(fetched, "request_id string, root string, fetched_at timestamp, adjusted boolean, status string, results array<struct<t: long, c: double>>")
+    responses.write.parquet(f"{scratch}/land/underlying_aggs.parquet")
+    compared = []
+    monkeypatch.setattr(versions, "bag_changes", lambda old, new: compared.append((old and old.count(), new.count())) or bag_changes(old, new))
+    report = version_report(publish_new_versions(spark, f"{scratch}/land", f"{scratch}/stage")).orderBy("version").collect()
+    assert [(r.n_rows, r.n_roots, r.n_added, r.n_removed) for r in report] == [(7, 2, 7, 0), (7, 2, 2, 2), (10, 3, 3, 0), (10, 3, 0, 0)]
+    assert compared == [(None, 7), (2, 2), (0, 3), (0, 0)]
+
+
 @pytest.mark.parametrize("which", ["mid", "odd"])
 def test_day_loads_match_sql(spark, mid_dir, odd_dir, which):
     folder = mid_dir if which == "mid" else odd_dir
