@@ -66,6 +66,19 @@ def test_stages_are_written_without_sampling_bars_or_moving_features(spark, smal
     assert "Exchange" not in plans["labelled"].replace("BroadcastExchange", "")
 
 
+@pytest.mark.parametrize("symbols, failed", [(["O:AA250620C00010000"] * 2 + ["unreadable", "", None], 3), ([], 0)])
+def test_decoded_rows_are_counted_while_they_are_written(spark, scratch, monkeypatch, symbols, failed):
+    # Bars made up for the test: one comes twice, and three have no underlying.
+    bars = spark.createDataFrame([(s, 1, 1.5, 1740978000) for s in symbols], schemas.RAW_BARS)
+    read = []
+    monkeypatch.setattr(flow, "scan_stage", lambda spark, path, *schema: read.append(os.path.basename(path)) or scan_stage(spark, path, *schema))
+    run = run_decode(spark, bars, FlowRun(f"{scratch}/run"))
+    assert read == ["bars"]
+    report = spark.read.parquet(f"{run.root}/reports/decode").select("stage", "n_rows", "n_failed")
+    assert sorted(map(tuple, report.collect())) == [("bars", len(symbols), None), ("contracts", len(symbols), failed)]
+    assert scan_stage(spark, run.contracts, schemas.CONTRACTS).count() == len(symbols)
+
+
 def test_only_whole_symbols_decode(spark):
     # Symbols made up for the test.
     good = {"O:A250620C00450000": "A", "O:1250620P00450000": "1", "O:C250620C00450000250620P00000001": "C250620C00450000"}
