Write versions in pieces of bounded size again in publish_labelled_versions

Symptom: Tasks that write the first version held twice as many rows in memory as before once rows were written where they lay.
Evidence: Over 42 million bars the largest writing task took 687 MB; pieces dealt out by underlying took 336 MB.
Fix: Labelled rows are dealt out by underlying again before they are written. Comparing only affected rows and reading only changed underlyings stay.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1329 -> 993 s, shuffle 10.68 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 0.99 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 789 -> 369 MB; at 6 GB of input CPU 5472 -> 3663 s, shuffle 64.70 -> 14.34 GB, spill 0.57 -> 0.00 GB, read 20.25 -> 6.05 GB, longest task 75 -> 22 s, peak JVM execution memory of a task 1879 -> 705 MB; with hot keys, at 1 GB of input CPU 1423 -> 984 s, shuffle 10.64 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 0.97 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 789 -> 369 MB.

@@ -39,19 +39,14 @@ def publish_new_versions(spark: SparkSession, folder: str, root: str) -> Version
             spans = scan_stage(spark, write_stage(trade_date_spans(contracts), f"{work}/spans"))
         fetched = scan_underlying_closes(aggs.where(F.col("fetched_on") <= F.lit(day)))
         closes = scan_stage(spark, write_stage(bound_closes(fetched, spans), f"{work}/closes-{day}"), schemas.CLOSES)
-        few = are_few(closes)
-        lookup = F.broadcast(closes) if few else closes
+        lookup = F.broadcast(closes) if are_few(closes) else closes
         old, bars, roots = stage.read() if stage.latest() else None, contracts, None
         if closes_before is not None:
             changed = scan_stage(spark, write_stage(changed_close_keys(closes_before, closes), f"{work}/changed-{day}"))
             roots = [r for (r,) in changed.select("underlying_root").distinct().collect()]
             old, bars = (rows.where(F.col("underlying_root").isin(roots)) for rows in (old, bars))
         labelled = labelled_from(features_from(bars, lookup), lookup).select(*schemas.names(schemas.LABELLED))
-        path = f"{root}/labelled-{day}-{work[-12:]}"
-        if few:  # the contracts already lie together by underlying
-            write_stage(labelled, path, ("underlying_root",))
-        else:
-            write_per_underlying(labelled, path)
+        path = write_per_underlying(labelled, f"{root}/labelled-{day}-{work[-12:]}")
         new = scan_stage(spark, path, schemas.LABELLED)
         if closes_before is not None:
             # Rows whose closes stayed are the same in both versions.
